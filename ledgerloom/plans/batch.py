@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, Settings
-from ledgerloom.operators import cleanse, enrich, fraud, metrics, segments
+from ledgerloom.functions.records import trimmed_address_parts
+from ledgerloom.operators import (
+    activity, cleanse, enrich, fraud, learn, metrics, quality, rings, screening, segments, versions,
+)
 from ledgerloom.schemas import BUSINESS_COLUMNS
 from ledgerloom.sources import raw
 
@@ -216,3 +219,203 @@ def count_rows_around_dedupe(spark, source_dir, settings: Settings = DEFAULT) ->
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Record versions ------------------------------------------------------------
+
+def merge_customer_latest(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Current customer table: the latest version of each customer, cleaned."""
+    state = versions.merge_latest(None, raw.read_raw(spark, source_dir, "customers"), "customers")
+    return versions.clean_current_customers(state, settings)
+
+
+def merge_transactions_latest_status(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Current transaction table: the most recently landed version of each id."""
+    state = versions.merge_latest(None, raw.read_raw(spark, source_dir, "transactions"), "transactions")
+    return versions.clean_current_transactions(state)
+
+
+def customer_version_history(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return versions.customer_history(raw.read_raw(spark, source_dir, "customers"))
+
+
+def enrich_with_latest_customer(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Enriched transactions joined to one (the latest) version per customer."""
+    return enrich.enrich_transactions(
+        silver_transactions(spark, source_dir, settings),
+        merge_customer_latest(spark, source_dir, settings),
+        silver_branches(spark, source_dir, settings),
+        settings,
+    )
+
+
+def parse_addresses_trimmed(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Trimmed city, state and ZIP text for each distinct customer record."""
+    rows = raw.business_view(raw.read_raw(spark, source_dir, "customers"), "customers")
+    distinct = cleanse.dedupe_rows(rows, BUSINESS_COLUMNS["customers"])
+    parts = trimmed_address_parts("address")
+    return distinct.select("customer_id", "address", parts["city"].alias("city"),
+                           parts["state"].alias("state"), parts["zip_code"].alias("zip_code"))
+
+
+# Data quality -----------------------------------------------------------------
+
+def quarantine_bad_transactions(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    bad, _ = quality.quarantine_transactions(raw.read_raw(spark, source_dir, "transactions"))
+    return bad
+
+
+def quarantine_bad_customers(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    bad, _ = quality.quarantine_customers(raw.read_raw(spark, source_dir, "customers"))
+    return bad
+
+
+def data_quality_profile(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    frames = [
+        quality.column_profile(raw.read_raw(spark, source_dir, entity), raw.RAW_TABLES[entity],
+                               BUSINESS_COLUMNS[entity])
+        for entity in ("customers", "transactions", "branches")
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def duplicate_delivery_report(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return quality.duplicate_deliveries(raw.read_raw(spark, source_dir, "transactions"))
+
+
+def late_arrival_report(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return quality.late_arrivals(raw.read_raw(spark, source_dir, "transactions"))
+
+
+# Screening and links ----------------------------------------------------------
+
+def screen_watchlist_normalized(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return screening.screen_normalized(
+        silver_customers(spark, source_dir, settings), raw.read_watchlist(spark, source_dir), settings
+    )
+
+
+def screen_watchlist_fuzzy(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return screening.screen_fuzzy(
+        silver_customers(spark, source_dir, settings), raw.read_watchlist(spark, source_dir),
+        settings=settings,
+    )
+
+
+def shared_contact_rings(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    edges = rings.contact_edges(silver_customers(spark, source_dir, settings))
+    return rings.connected_rings(edges)
+
+
+# Activity ---------------------------------------------------------------------
+
+def customer_burst_sessions(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return activity.burst_sessions(silver_transactions(spark, source_dir, settings))
+
+
+def approx_distinct_customers_per_branch(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    est = activity.approx_distinct_per_group(
+        silver_transactions(spark, source_dir, settings), "branch_id_trans", "customer_id_trans"
+    )
+    return est.select("branch_id_trans", F.col("estimate").alias("customers"))
+
+
+def amount_quantiles_per_channel(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return activity.amount_quantiles(silver_transactions(spark, source_dir, settings), "channel")
+
+
+def approx_top_customers(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return activity.top_counts(silver_transactions(spark, source_dir, settings), "customer_id_trans", 20)
+
+
+# Customer views -----------------------------------------------------------------
+
+def customer_flag_links(flags: DataFrame, enriched_rows: DataFrame) -> DataFrame:
+    """Flag rows attributed to each customer whose enriched rows carry the id."""
+    owners = enriched_rows.select("transaction_id", "customer_id_trans").distinct()
+    return flags.join(owners, "transaction_id").select(
+        F.col("customer_id_trans").alias("customer_id"), "flag_id", "flag_type", "transaction_id"
+    )
+
+
+def customer_360(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Current record, lifetime activity, segments and flag count per customer."""
+    current = merge_customer_latest(spark, source_dir, settings).select(
+        "customer_id", "name", "city", "credit_score_category")
+    tx = silver_transactions(spark, source_dir, settings)
+    activity_ = tx.groupBy(F.col("customer_id_trans").alias("customer_id")).agg(
+        F.count("transaction_id").alias("transaction_count"),
+        F.sum(cleanse_amount()).cast("double").alias("total_amount"),
+        F.max("timestamp").alias("last_transaction"),
+    )
+    segs = build_customer_segments(spark, source_dir, settings).groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("segment_name")).alias("segments"))
+    enriched_rows = enriched(spark, source_dir, settings)
+    flags = fraud.fraud_flags(enriched_rows, raw.read_watchlist(spark, source_dir), settings)
+    flag_counts = customer_flag_links(flags, enriched_rows).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("flag_count"))
+    return (
+        current.join(activity_, "customer_id", "left")
+        .join(segs, "customer_id", "left")
+        .join(flag_counts, "customer_id", "left")
+        .select(
+            "customer_id", "name", "city", "credit_score_category",
+            F.coalesce("transaction_count", F.lit(0)).alias("transaction_count"),
+            "total_amount", "last_transaction",
+            F.coalesce("segments", F.array().cast("array<string>")).alias("segments"),
+            F.coalesce("flag_count", F.lit(0)).alias("flag_count"),
+        )
+    )
+
+
+def cleanse_amount():
+    from ledgerloom.functions.money import exact_amount
+
+    return exact_amount("amount")
+
+
+def high_risk_customers(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Credit-risk customers that also carry fraud flags."""
+    risky = segments.segment_credit_risk(silver_customers(spark, source_dir, settings), settings).select(
+        "customer_id").distinct()
+    enriched_rows = enriched(spark, source_dir, settings)
+    flags = fraud.fraud_flags(enriched_rows, raw.read_watchlist(spark, source_dir), settings)
+    linked = customer_flag_links(flags, enriched_rows).join(risky, "customer_id", "left_semi")
+    return linked.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("flag_rows"),
+        F.sort_array(F.collect_set("flag_type")).alias("flag_types"),
+    )
+
+
+def fraud_rule_precision(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of each rule's flagged transactions confirmed by analyst review."""
+    flags = build_fraud_flags(spark, source_dir, settings)
+    reviews = raw.read_fraud_reviews(spark, source_dir)
+    latest = reviews.groupBy("transaction_id").agg(
+        F.max(F.struct("reviewed_at", "review_id", "is_fraud")).getField("is_fraud").alias("label"))
+    flagged = flags.where(F.col("transaction_id").isNotNull()).select("flag_id", "transaction_id").distinct()
+    joined = flagged.join(latest, "transaction_id", "left")
+    return joined.groupBy("flag_id").agg(
+        F.count(F.lit(1)).alias("flagged"),
+        F.count("label").alias("labelled"),
+        F.count(F.when(F.col("label") == 1, 1)).alias("confirmed"),
+    ).withColumn(
+        "precision",
+        F.when(F.col("labelled") > 0, F.col("confirmed").cast("double") / F.col("labelled")),
+    )
+
+
+# Learned ------------------------------------------------------------------------
+
+def fraud_model_scores(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    return learn.fraud_scores(
+        silver_transactions(spark, source_dir, settings),
+        silver_customers(spark, source_dir, settings),
+        silver_branches(spark, source_dir, settings),
+        raw.read_fraud_reviews(spark, source_dir),
+        settings,
+    )
+
+
+def customer_clusters(spark, source_dir, settings: Settings = DEFAULT, k: int = 5) -> DataFrame:
+    return learn.spending_clusters(silver_transactions(spark, source_dir, settings), k, settings)

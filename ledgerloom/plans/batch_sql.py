@@ -273,7 +273,27 @@ UNION ALL SELECT 'branches', 'before', count(*) FROM raw_branches
 UNION ALL SELECT 'branches', 'after', count(*) FROM (SELECT DISTINCT branch_id, name, location, timezone FROM raw_branches)
 """
 
+CUSTOMER_BURST_SESSIONS = _with(SILVER_TRANSACTIONS_CTE + """,
+timed AS (
+  SELECT customer_id_trans, "timestamp" AS ts, amount FROM silver_transactions
+  WHERE customer_id_trans IS NOT NULL AND "timestamp" IS NOT NULL
+),
+breaks AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY customer_id_trans ORDER BY ts)
+                      <= INTERVAL 30 MINUTES THEN 0 ELSE 1 END AS new_session
+  FROM timed
+),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY customer_id_trans ORDER BY ts
+                                   ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM breaks
+)""", f"""
+SELECT customer_id_trans, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS transactions, {_money_sum()} AS amount
+FROM numbered GROUP BY customer_id_trans, session_no HAVING count(*) > 5""")
+
 BY_JOB = {
+    "customer_burst_sessions": CUSTOMER_BURST_SESSIONS,
     "refine_transactions_silver": REFINE_TRANSACTIONS_SILVER,
     "refine_customers_silver": REFINE_CUSTOMERS_SILVER,
     "refine_branches_silver": REFINE_BRANCHES_SILVER,

@@ -32,13 +32,11 @@ def data_dir():
 def spark():
     from ledgerloom.session import build_session
 
-    session = build_session(
-        "local[8]", app_name="ledgerloom-tests", shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g"},
-    )
+    # The shared checkpoint folder is unset on a test machine; give it one.
+    extra = {"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g",
+             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ledgerloom-ckpt-")}
+    session = build_session("local[8]", app_name="ledgerloom-tests", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerloom-ckpt-"))
     yield session
     session.stop()
 
