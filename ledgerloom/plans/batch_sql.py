@@ -40,16 +40,17 @@ silver_transactions AS (
         FROM raw_transactions)
 )"""
 
-SILVER_CUSTOMERS_CTE = f"""
-filled_customers AS (
+def _clean_customers_cte(name: str, source: str) -> str:
+    """CTEs ``<name>_filled`` and ``<name>`` cleaning an 8-column customer relation."""
+    return f"""
+{name}_filled AS (
   SELECT customer_id, coalesce(name, 'Unknown') AS name, coalesce(email, 'Unknown') AS email,
          coalesce(phone, 'Unknown') AS phone, coalesce(address, 'Unknown') AS address,
          coalesce(credit_score, 0) AS credit_score, coalesce(join_date, 'Unknown') AS join_date,
          coalesce(last_update, 'Unknown') AS last_update
-  FROM (SELECT DISTINCT customer_id, name, email, phone, address, credit_score, join_date,
-               last_update FROM raw_customers)
+  FROM {source}
 ),
-silver_customers AS (
+{name} AS (
   SELECT customer_id, name, email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone, address,
          credit_score, {_DATE.format(c='join_date')} AS join_date,
          {_TS.format(c='last_update')} AS last_update,
@@ -60,9 +61,16 @@ silver_customers AS (
               WHEN credit_score < 700 THEN 'fair' WHEN credit_score < 800 THEN 'good'
               ELSE 'excellent' END AS credit_score_category,
          {REPORT_TS} AS Extract_Time_IST
-  FROM filled_customers
+  FROM {name}_filled
 )"""
 
+
+SILVER_CUSTOMERS_CTE = _clean_customers_cte(
+    "silver_customers",
+    "(SELECT DISTINCT customer_id, name, email, phone, address, credit_score, join_date, last_update"
+    " FROM raw_customers)",
+)
+
 SILVER_BRANCHES_CTE = f"""
 silver_branches AS (
   SELECT coalesce(branch_id, 'Unknown') AS branch_id, coalesce(name, 'Unknown') AS name,
@@ -135,10 +143,11 @@ SEGMENT_NEW_USER = _with(SILVER_CUSTOMERS_CTE, NEW_USER_BODY)
 SEGMENT_CREDIT_RISK = _with(SILVER_CUSTOMERS_CTE, CREDIT_RISK_BODY)
 SEGMENT_LOYAL = _with(SILVER_CUSTOMERS_CTE, LOYAL_BODY)
 
-SEGMENTS_CTE = f"""{SILVER_TRANSACTIONS_CTE},{SILVER_CUSTOMERS_CTE},
+SEGMENTS_ONLY_CTE = f"""
 segments AS (
 {chr(10).join([HIGH_VALUE_BODY, "UNION ALL", NEW_USER_BODY, "UNION ALL", INACTIVE_BODY, "UNION ALL", CREDIT_RISK_BODY, "UNION ALL", LOYAL_BODY])}
 )"""
+SEGMENTS_CTE = f"{SILVER_TRANSACTIONS_CTE},{SILVER_CUSTOMERS_CTE},{SEGMENTS_ONLY_CTE}"
 BUILD_CUSTOMER_SEGMENTS = _with(SEGMENTS_CTE, "SELECT * FROM segments")
 SEGMENT_MEMBERSHIP_MATRIX = _with(SEGMENTS_CTE, """
 SELECT customer_id, bool_or(segment_name = 'High_Value') AS high_value,
@@ -292,6 +301,228 @@ SELECT customer_id_trans, min(ts) AS session_start, max(ts) AS session_end,
        count(*) AS transactions, {_money_sum()} AS amount
 FROM numbered GROUP BY customer_id_trans, session_no HAVING count(*) > 5""")
 
+# Bronze ---------------------------------------------------------------------------
+
+INGEST_CUSTOMERS_BRONZE = f"""
+SELECT customer_id, name, email, phone, address, credit_score, join_date, last_update,
+       {RUN_TS} AS Extract_Time_UTC
+FROM raw_customers"""
+INGEST_TRANSACTIONS_BRONZE = f"""
+SELECT transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type, amount,
+       currency, "timestamp", status, {RUN_TS} AS Extract_Time_UTC
+FROM raw_transactions"""
+INGEST_BRANCHES_BRONZE = f"""
+SELECT branch_id, name, location, timezone, {RUN_TS} AS Extract_Time_UTC FROM raw_branches"""
+LOAD_BRONZE_ALL = """
+SELECT 'bronze_customers' AS table_name, count(*) AS row_count FROM raw_customers
+UNION ALL SELECT 'bronze_transactions', count(*) FROM raw_transactions
+UNION ALL SELECT 'bronze_branches', count(*) FROM raw_branches"""
+
+# Data quality ---------------------------------------------------------------------
+
+QUARANTINE_BAD_TRANSACTIONS = f"""
+SELECT * FROM (
+  SELECT transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type, amount,
+         currency, "timestamp", status, source_file,
+         list_filter([
+           CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id' END,
+           CASE WHEN customer_id_trans IS NULL THEN 'missing_customer' END,
+           CASE WHEN branch_id_trans IS NULL THEN 'missing_branch' END,
+           CASE WHEN ({_TS.format(c='"timestamp"')}) IS NULL THEN 'bad_timestamp' END,
+           CASE WHEN amount IS NULL OR isnan(amount) THEN 'bad_amount' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM raw_transactions)
+WHERE len(reasons) > 0"""
+
+_ZIP_TEXT = "string_split(string_split(address, ',')[3], ' ')[3]"
+QUARANTINE_BAD_CUSTOMERS = f"""
+SELECT * FROM (
+  SELECT customer_id, name, email, phone, address, credit_score, join_date, last_update, source_file,
+         list_filter([
+           CASE WHEN join_date IS NOT NULL AND ({_DATE.format(c='join_date')}) IS NULL THEN 'bad_join_date' END,
+           CASE WHEN last_update IS NOT NULL AND ({_TS.format(c='last_update')}) IS NULL THEN 'bad_last_update' END,
+           CASE WHEN address IS NOT NULL AND len(string_split(address, ',')) < 3 THEN 'short_address' END,
+           CASE WHEN address IS NOT NULL AND len(string_split(address, ',')) >= 3
+                     AND ({_ZIP_TEXT} IS NULL OR TRY_CAST({_ZIP_TEXT} AS INTEGER) IS NULL) THEN 'bad_zip' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM raw_customers)
+WHERE len(reasons) > 0"""
+
+
+def _profile(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        col = f'"{name}"'
+        nulls = f"count(*) FILTER (WHERE {col} IS NULL" + (f" OR isnan({col}))" if kind == "float" else ")")
+        blanks = f"count(*) FILTER (WHERE regexp_full_match({col}, '\\s*'))" if kind == "text" else "0"
+        value = f"CASE WHEN NOT isnan({col}) THEN {col} END" if kind == "float" else col
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, {nulls} AS nulls, "
+            f"CAST({blanks} AS BIGINT) AS blanks, count(DISTINCT {value}) AS distinct_values FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_PROFILE = "\nUNION ALL\n".join([
+    _profile("raw_customers", [("customer_id", "text"), ("name", "text"), ("email", "text"),
+                               ("phone", "text"), ("address", "text"), ("credit_score", "int"),
+                               ("join_date", "text"), ("last_update", "text")]),
+    _profile("raw_transactions", [("transaction_id", "text"), ("customer_id_trans", "text"),
+                                  ("branch_id_trans", "text"), ("channel", "text"),
+                                  ("transaction_type", "text"), ("amount", "float"), ("currency", "text"),
+                                  ("timestamp", "text"), ("status", "text")]),
+    _profile("raw_branches", [("branch_id", "text"), ("name", "text"), ("location", "text"),
+                              ("timezone", "text")]),
+])
+
+DUPLICATE_DELIVERY_REPORT = """
+WITH delivered AS (SELECT * FROM raw_transactions WHERE transaction_id IS NOT NULL),
+versions AS (
+  SELECT transaction_id, count(*) AS versions FROM (
+    SELECT DISTINCT transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type,
+           amount, currency, "timestamp", status FROM delivered)
+  GROUP BY transaction_id
+)
+SELECT d.transaction_id, count(*) AS raw_rows, any_value(v.versions) AS versions,
+       count(DISTINCT source_file) AS files, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM delivered d JOIN versions v ON d.transaction_id = v.transaction_id
+GROUP BY d.transaction_id HAVING count(*) > 1"""
+
+LATE_ARRIVAL_REPORT = f"""
+WITH timed AS (
+  SELECT CAST(landed_at AS DATE) AS landing_date, {_TS.format(c='"timestamp"')} AS event,
+         CAST(landed_at AS TIMESTAMP) AS landed
+  FROM raw_transactions
+),
+delays AS (
+  SELECT *, (epoch_us(landed) - epoch_us(event)) / 3600000000.0 AS delay FROM timed
+)
+SELECT landing_date, count(*) AS rows, count(event) AS timed_rows,
+       count(*) FILTER (WHERE delay > 24) AS late_rows, max(delay) AS max_delay_hours
+FROM delays GROUP BY landing_date"""
+
+# Record versions -------------------------------------------------------------------
+
+CUSTOMER_WINNERS_CTE = f"""
+customer_winners AS (
+  SELECT customer_id, name, email, phone, address, credit_score, join_date, last_update FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY customer_id
+      ORDER BY {_TS.format(c='last_update')} DESC NULLS LAST, landed_at DESC NULLS LAST,
+               source_file DESC NULLS LAST, name DESC NULLS LAST, email DESC NULLS LAST,
+               phone DESC NULLS LAST, address DESC NULLS LAST, credit_score DESC NULLS LAST,
+               join_date DESC NULLS LAST) AS rn
+    FROM raw_customers)
+  WHERE rn = 1
+),""" + _clean_customers_cte("current_customers", "customer_winners")
+
+MERGE_CUSTOMER_LATEST = _with(CUSTOMER_WINNERS_CTE, "SELECT * FROM current_customers")
+
+MERGE_TRANSACTIONS_LATEST_STATUS = f"""
+SELECT transaction_id, customer_id_trans, branch_id_trans, lower(channel) AS channel, transaction_type,
+       amount, currency, {_TS.format(c='"timestamp"')} AS "timestamp", status
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY landed_at DESC NULLS LAST, source_file DESC NULLS LAST, status DESC NULLS LAST,
+             channel DESC NULLS LAST, transaction_type DESC NULLS LAST, currency DESC NULLS LAST,
+             "timestamp" DESC NULLS LAST, customer_id_trans DESC NULLS LAST,
+             branch_id_trans DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+  FROM raw_transactions WHERE transaction_id IS NOT NULL)
+WHERE rn = 1"""
+
+CUSTOMER_VERSION_HISTORY = f"""
+WITH versions AS (
+  SELECT customer_id, name, email, phone, address, credit_score, join_date, last_update,
+         min(landed_at) AS first_landed, {_TS.format(c='last_update')} AS valid_from
+  FROM raw_customers
+  GROUP BY customer_id, name, email, phone, address, credit_score, join_date, last_update
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS version, lead(valid_from) OVER w AS next_from,
+         lead(1) OVER w IS NULL AS is_current
+  FROM versions
+  WINDOW w AS (PARTITION BY customer_id
+               ORDER BY valid_from ASC NULLS FIRST, first_landed ASC NULLS FIRST, name ASC NULLS FIRST,
+                        email ASC NULLS FIRST, phone ASC NULLS FIRST, address ASC NULLS FIRST,
+                        credit_score ASC NULLS FIRST, join_date ASC NULLS FIRST)
+)
+SELECT customer_id, CAST(version AS INTEGER) AS version, name, email, phone, address, credit_score,
+       valid_from, CASE WHEN is_current THEN NULL ELSE next_from END AS valid_to, is_current
+FROM ordered"""
+
+PARSE_ADDRESSES_TRIMMED = """
+WITH distinct_rows AS (
+  SELECT DISTINCT customer_id, name, email, phone, address, credit_score, join_date, last_update
+  FROM raw_customers
+),
+parts AS (
+  SELECT customer_id, address,
+         list_transform(string_split(address, ','), lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS ps
+  FROM distinct_rows
+),
+tokens AS (
+  SELECT *, list_filter(regexp_split_to_array(ps[3], '\\s+'), lambda t: t <> '') AS ts FROM parts
+)
+SELECT customer_id, address, ps[2] AS city, ts[1] AS state, ts[2] AS zip_code FROM tokens"""
+
+ENRICH_WITH_LATEST_CUSTOMER = _with(
+    f"{SILVER_TRANSACTIONS_CTE},{CUSTOMER_WINNERS_CTE},{SILVER_BRANCHES_CTE}", """
+SELECT t.transaction_id, t.customer_id_trans, t.branch_id_trans, t.channel, t.transaction_type,
+       t.amount, t.currency, t."timestamp", t.status,
+       t.Extract_Time_IST AS transaction_extract_time_IST,
+       c.name AS customer_name, c.email, c.phone, c.address, c.city, c.state, c.zip_code,
+       c.credit_score_category, c.Extract_Time_IST AS customer_extract_time_IST,
+       b.name AS branch_name, b.location, b.timezone, b.Extract_Time_IST AS branch_extract_time_IST
+FROM silver_transactions t
+JOIN current_customers c ON t.customer_id_trans = c.customer_id
+JOIN silver_branches b ON t.branch_id_trans = b.branch_id""")
+
+# Customer views ----------------------------------------------------------------------
+
+_FLAGS_AND_SEGMENTS = FLAGS_CTE + "," + SEGMENTS_ONLY_CTE + """,
+flag_links AS (
+  SELECT o.customer_id_trans AS customer_id, f.flag_id, f.flag_type, f.transaction_id
+  FROM flags f JOIN (SELECT DISTINCT transaction_id, customer_id_trans FROM enriched) o
+    ON f.transaction_id = o.transaction_id
+)"""
+
+CUSTOMER_360 = _with(_FLAGS_AND_SEGMENTS + "," + CUSTOMER_WINNERS_CTE, f"""
+SELECT c.customer_id, c.name, c.city, c.credit_score_category,
+       coalesce(a.transaction_count, 0) AS transaction_count, a.total_amount, a.last_transaction,
+       coalesce(s.segments, CAST([] AS VARCHAR[])) AS segments, coalesce(l.flag_count, 0) AS flag_count
+FROM current_customers c
+LEFT JOIN (SELECT customer_id_trans, count(transaction_id) AS transaction_count,
+                  {_money_sum()} AS total_amount, max("timestamp") AS last_transaction
+           FROM silver_transactions GROUP BY customer_id_trans) a ON c.customer_id = a.customer_id_trans
+LEFT JOIN (SELECT customer_id, list_sort(list(DISTINCT segment_name)) AS segments
+           FROM segments GROUP BY customer_id) s ON c.customer_id = s.customer_id
+LEFT JOIN (SELECT customer_id, count(*) AS flag_count FROM flag_links GROUP BY customer_id) l
+       ON c.customer_id = l.customer_id""")
+
+HIGH_RISK_CUSTOMERS = _with(_FLAGS_AND_SEGMENTS, """
+SELECT customer_id, count(*) AS flag_rows, list_sort(list(DISTINCT flag_type)) AS flag_types
+FROM flag_links
+WHERE customer_id IN (SELECT customer_id FROM segments WHERE segment_name = 'Credit_Risk')
+GROUP BY customer_id""")
+
+FRAUD_RULE_PRECISION = _with(FLAGS_CTE + """,
+labels AS (
+  SELECT transaction_id, is_fraud AS label FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY reviewed_at DESC, review_id DESC) AS rn
+    FROM fraud_reviews) WHERE rn = 1
+),
+flagged AS (SELECT DISTINCT flag_id, transaction_id FROM flags WHERE transaction_id IS NOT NULL)""", """
+SELECT f.flag_id, count(*) AS flagged, count(l.label) AS labelled,
+       count(*) FILTER (WHERE l.label = 1) AS confirmed,
+       CASE WHEN count(l.label) > 0
+            THEN CAST(count(*) FILTER (WHERE l.label = 1) AS DOUBLE) / count(l.label) END AS precision
+FROM flagged f LEFT JOIN labels l ON f.transaction_id = l.transaction_id
+GROUP BY f.flag_id""")
+
+
 BY_JOB = {
     "customer_burst_sessions": CUSTOMER_BURST_SESSIONS,
     "refine_transactions_silver": REFINE_TRANSACTIONS_SILVER,
@@ -325,4 +556,17 @@ BY_JOB = {
     "revenue_by_currency_status": REVENUE_BY_CURRENCY_STATUS,
     "orphan_transactions_report": ORPHAN_TRANSACTIONS_REPORT,
     "count_rows_around_dedupe": COUNT_ROWS_AROUND_DEDUPE,
+    "quarantine_bad_transactions": QUARANTINE_BAD_TRANSACTIONS,
+    "quarantine_bad_customers": QUARANTINE_BAD_CUSTOMERS,
+    "data_quality_profile": DATA_QUALITY_PROFILE,
+    "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT,
+    "late_arrival_report": LATE_ARRIVAL_REPORT,
+    "merge_customer_latest": MERGE_CUSTOMER_LATEST,
+    "merge_transactions_latest_status": MERGE_TRANSACTIONS_LATEST_STATUS,
+    "customer_version_history": CUSTOMER_VERSION_HISTORY,
+    "parse_addresses_trimmed": PARSE_ADDRESSES_TRIMMED,
+    "enrich_with_latest_customer": ENRICH_WITH_LATEST_CUSTOMER,
+    "customer_360": CUSTOMER_360,
+    "high_risk_customers": HIGH_RISK_CUSTOMERS,
+    "fraud_rule_precision": FRAUD_RULE_PRECISION,
 }

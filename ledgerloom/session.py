@@ -43,7 +43,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     lost with its executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
     return path
