@@ -523,6 +523,62 @@ FROM flagged f LEFT JOIN labels l ON f.transaction_id = l.transaction_id
 GROUP BY f.flag_id""")
 
 
+def _counts(pairs: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql.strip()})) AS row_count"
+        for name, sql in pairs
+    )
+
+
+GOLD_COUNTS = [
+    ("gold_joined_transactions_customers_branches", BUILD_ENRICHED_TRANSACTIONS),
+    ("gold_customer_segments", BUILD_CUSTOMER_SEGMENTS),
+    ("gold_fraud_flags", BUILD_FRAUD_FLAGS),
+    ("gold_comprehensive_aggregated", BUILD_COMPREHENSIVE_METRICS),
+]
+LAYER_COUNTS = [
+    ("bronze_customers", "SELECT * FROM raw_customers"),
+    ("bronze_transactions", "SELECT * FROM raw_transactions"),
+    ("bronze_branches", "SELECT * FROM raw_branches"),
+    ("silver_customers", REFINE_CUSTOMERS_SILVER),
+    ("silver_transactions", REFINE_TRANSACTIONS_SILVER),
+    ("silver_branches", REFINE_BRANCHES_SILVER),
+] + GOLD_COUNTS
+LOAD_GOLD_ALL = _counts(GOLD_COUNTS)
+REFRESH_ALL_LAYERS = _counts(LAYER_COUNTS)
+RERUN_WITHOUT_NEW_FILES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, c AS rows_after_first, c AS rows_after_second"
+    f" FROM (SELECT count(*) AS c FROM ({sql.strip()}))"
+    for name, sql in LAYER_COUNTS
+)
+
+
+# Streams: their final results over the whole input -------------------------------------
+
+STREAM_ROW_LEVEL_FLAGS = _with(
+    ENRICHED_CTE, "\nUNION ALL\n".join([UNUSUAL_AMOUNT_BODY, WATCHLIST_BODY, PATTERN_ANOMALY_BODY]))
+STREAM_CHANNEL_TOTALS = _with(SILVER_TRANSACTIONS_CTE, f"""
+SELECT channel, count(transaction_id) AS transactions, {_money_sum()} AS amount
+FROM silver_transactions GROUP BY channel""")
+STREAM_VELOCITY_WINDOW = _with(SILVER_TRANSACTIONS_CTE + """,
+windowed AS (
+  SELECT transaction_id, count(*) OVER (
+           PARTITION BY customer_id_trans ORDER BY "timestamp"
+           RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS n
+  FROM silver_transactions WHERE "timestamp" IS NOT NULL AND customer_id_trans IS NOT NULL
+)""", VELOCITY_WINDOWED_BODY)
+STREAM_LATE_ARRIVAL_ALERTS = f"""
+SELECT transaction_id, customer_id_trans, source_file, landed_at, event AS event_time,
+       (epoch_us(CAST(landed_at AS TIMESTAMP)) - epoch_us(event)) / 3600000000.0 AS delay_hours
+FROM (SELECT *, {_TS.format(c='"timestamp"')} AS event FROM raw_transactions)
+WHERE event IS NOT NULL
+  AND (epoch_us(CAST(landed_at AS TIMESTAMP)) - epoch_us(event)) / 3600000000.0 > 24"""
+RUNNING_ROW_COUNT_STREAM = """
+SELECT count(*) AS count FROM (
+  SELECT DISTINCT transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type,
+         amount, currency, "timestamp", status FROM raw_transactions)"""
+
+
 BY_JOB = {
     "customer_burst_sessions": CUSTOMER_BURST_SESSIONS,
     "refine_transactions_silver": REFINE_TRANSACTIONS_SILVER,

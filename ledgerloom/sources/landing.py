@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Landing folders may hold dated sub-folders; take files at any depth
+    # (and never read folder names as partition columns).
+    "recursiveFileLookup": "true",
 }
 
 
@@ -53,7 +56,7 @@ def stream_landing(spark: SparkSession, path: str, entity: str, options: dict |
 def stream_raw_rows(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw landing rows kept as Parquet (business columns plus ``source_file``
     and ``landed_at``) as a stream, for jobs that order by landing."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

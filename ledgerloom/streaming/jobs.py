@@ -256,12 +256,17 @@ def _row_key(columns: list[str]):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
+# Days per state partition of the velocity stream: coarse enough to keep
+# files few, fine enough that a micro-batch reads little beyond its days.
+SPAN_DAYS = 16
+
+
 def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trigger: dict = AVAILABLE_NOW,
                            table: str = "gold_velocity_window_flags") -> StreamingQuery:
     """Trailing-window velocity flags on the transaction stream, late rows included.
 
     A late row can raise the trailing count of rows up to one window after
-    it, so each micro-batch (1) stores its rows, partitioned by UTC day,
+    it, so each micro-batch (1) stores its rows, partitioned by spans of UTC days,
     (2) recomputes trailing counts only for the days its rows can affect,
     reading those days plus one day of context, and (3) emits flags for
     rows that now exceed the threshold and were not flagged before.  Each
@@ -282,9 +287,9 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
             _row_key(TRANSACTION_COLUMNS).alias("row_key"),
             F.floor(F.unix_seconds("timestamp") / 86400).cast("long").alias("day"),
             F.lit(epoch_id).alias("epoch"),
-        )
+        ).withColumn("span", F.floor(F.col("day") / SPAN_DAYS).cast("long"))
         (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "epoch").parquet(rows_path))
+         .partitionBy("span", "epoch").parquet(rows_path))
         # Days whose counts this batch can change: its own days and the
         # days one window after them.  A handful of values per batch.
         touched = sorted({r["day"] + k for r in keyed.select("day").distinct().collect()
@@ -292,7 +297,8 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
         if not touched:
             return
         context = sorted({d - k for d in touched for k in range(window_days + 1)})
-        rows = spark.read.parquet(rows_path).where(F.col("day").isin(context))
+        spans = sorted({d // SPAN_DAYS for d in context})
+        rows = spark.read.parquet(rows_path).where(F.col("span").isin(spans) & F.col("day").isin(context))
         counts = fraud.trailing_counts(rows, "customer_id_trans", "timestamp",
                                        settings.velocity_window_seconds)
         busy = counts.where(F.col("window_count") > settings.velocity_threshold)
