@@ -35,17 +35,18 @@ def enrich_transactions(transactions: DataFrame, customers: DataFrame, branches:
 
     Keys match exactly (case-sensitive); NULL and unmatched keys drop out.
     Every customer or branch version multiplies its transactions.  The
-    branch dimension is broadcast when it is proven small; the customer
-    dimension grows with the data and is broadcast only under the same
-    check, otherwise it is a shuffle join whose hot-customer partition
-    adaptive execution splits.  ``transactions`` may be a stream.
+    branch dimension (a fixed network of branches) is broadcast once a row
+    count proves it small.  The customer dimension grows with the data, so
+    no hint is given: adaptive execution measures the materialized customer
+    side and broadcasts it only when it is under the broadcast threshold,
+    otherwise it keeps the sort-merge join and splits the hot customer's
+    oversized partition.  ``transactions`` may be a stream.
     """
     tx = transactions.withColumnRenamed(REPORT_TIME, "transaction_extract_time_IST")
     cust = customer_side(customers)
     br = branch_side(branches)
     if check_sizes:
         br = maybe_broadcast(br, settings.broadcast_row_limit)
-        cust = maybe_broadcast(cust, settings.broadcast_row_limit)
     joined = (
         tx.join(br, tx["branch_id_trans"] == br["branch_id"], "inner")
         .join(cust, tx["customer_id_trans"] == cust["customer_id"], "inner")

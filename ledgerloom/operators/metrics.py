@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.money import counted_amount, decimal_total, exact_amount, money_sum
 from ledgerloom.functions.timeparse import utc_date, utc_month
-from ledgerloom.operators.joins import maybe_broadcast
 from ledgerloom.schemas import COMPREHENSIVE_COLUMNS
 
 
@@ -69,8 +68,10 @@ def comprehensive_metrics(enriched: DataFrame, settings: Settings = DEFAULT) ->
     three metric sets are then derived from that much smaller grain: the
     customer set with a window over each customer's grain rows (a few
     hundred at most, since branches and channels are few), and the branch
-    and channel sets by aggregates joined back, broadcast when proven small.
-    Totals repeat across rows and must not be summed again.
+    and channel sets by aggregates joined back.  Those two are tiny (one row
+    per branch version or channel); adaptive execution sees their real size
+    after the aggregate and broadcasts them, without a second pass over the
+    data to prove it.  Totals repeat across rows and must not be summed again.
     """
     grain_keys = ["customer_id_trans", "customer_name", "branch_id_trans", "branch_name", "channel"]
     grain = enriched.groupBy(*grain_keys).agg(
@@ -96,8 +97,6 @@ def comprehensive_metrics(enriched: DataFrame, settings: Settings = DEFAULT) ->
         F.sum("_n_tx").alias("total_channel_transactions"),
         F.sum("_total").cast("double").alias("total_channel_revenue"),
     ).withColumnRenamed("channel", "_ch")
-    branches = maybe_broadcast(branches, settings.broadcast_row_limit)
-    channels = maybe_broadcast(channels, settings.broadcast_row_limit)
     out = (
         with_customer
         .join(branches, with_customer["branch_id_trans"].eqNullSafe(branches["_b_id"])

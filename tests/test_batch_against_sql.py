@@ -1,16 +1,22 @@
-"""Every batch job equals its reference SQL on the sf0.01 export."""
+"""Every batch job equals its reference SQL, on the regular export and on the
+export with odd rows (NULLs, repeats, repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerloom.plans import batch, batch_sql
 from tests.compare import diff, duckdb_rows, spark_rows
 
+SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
+
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job", sorted(batch_sql.BY_JOB))
-def test_job_matches_sql(spark, data_dir, job):
-    source = f"{data_dir}/sf0.01"
+def test_job_matches_sql(spark, data_dir, job, scale):
+    source = f"{data_dir}/{scale}"
     df = getattr(batch, job)(spark, source)
     got = spark_rows(df)
     want = duckdb_rows(batch_sql.BY_JOB[job], source)
