@@ -325,5 +325,7 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
 
 
 def velocity_window_flags(store: LayerStore, table: str = "gold_velocity_window_flags") -> DataFrame:
-    """All flags the velocity stream has emitted so far."""
+    """All flags the velocity stream has emitted so far (none yet: empty)."""
+    if not store.exists("gold", table):
+        return store.spark.createDataFrame([], fraud.flag_schema())
     return store.read("gold", table).select(*schemas.FLAG_COLUMNS)
