@@ -16,6 +16,7 @@ from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.money import counted_amount, decimal_total, exact_amount, money_sum
 from ledgerloom.functions.timeparse import utc_date, utc_month
 from ledgerloom.schemas import COMPREHENSIVE_COLUMNS
+from ledgerloom.session import materialize
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def comprehensive_metrics(enriched: DataFrame, settings: Settings = DEFAULT) ->
     """Customer, branch and channel metrics side by side at the observed grain.
 
     The enriched table is aggregated once, to one row per observed
-    (customer, name, branch, branch name, channel) with partial sums.  The
+    (customer, name, branch, branch name, channel) with partial sums, and
+    that grain is checkpointed so its three consumers share it.  The
     three metric sets are then derived from that much smaller grain: the
     customer set with a window over each customer's grain rows (a few
     hundred at most, since branches and channels are few), and the branch
@@ -79,6 +81,8 @@ def comprehensive_metrics(enriched: DataFrame, settings: Settings = DEFAULT) ->
         F.count(exact_amount("amount")).alias("_n_amounts"),
         F.count("transaction_id").alias("_n_tx"),
     )
+    # Three consumers read the grain; compute it once.
+    grain = materialize(grain)
     per_customer = Window.partitionBy("customer_id_trans", "customer_name")
     cust_total = F.sum("_total").over(per_customer)
     cust_n_amounts = F.sum("_n_amounts").over(per_customer)

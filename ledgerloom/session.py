@@ -50,3 +50,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
     return path
+
+
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder if the deployment set one, else None."""
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    return spark.sparkContext.getCheckpointDir() or None
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back, so
+    several consumers share one computation and a lost executor does not
+    force a recomputation from the raw data.  Without a configured folder
+    the frame is returned as is and each consumer recomputes it."""
+    if configured_checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
