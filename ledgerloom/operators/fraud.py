@@ -18,6 +18,7 @@ from ledgerloom.functions.timeparse import epoch_seconds
 from ledgerloom.operators.joins import maybe_broadcast
 from ledgerloom.operators.rules import Rule, apply_rules
 from ledgerloom.schemas import FLAG_COLUMNS
+from ledgerloom.session import materialize
 
 # Rule id, flag type and confidence score of each fraud rule.
 UNUSUAL_AMOUNT = ("F1001", "unusual_amount", 0.75)
@@ -141,8 +142,22 @@ def flag_schema():
     ])
 
 
-def fraud_flags(enriched: DataFrame, watchlist: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """All five rules; a transaction can carry several flags."""
+RULE_INPUT = ["transaction_id", "customer_id_trans", "customer_name", "transaction_type", "amount",
+              "timestamp", "location"]
+
+
+def fraud_flags(enriched: DataFrame, watchlist: DataFrame, settings: Settings = DEFAULT,
+                share_input: bool = False) -> DataFrame:
+    """All five rules; a transaction can carry several flags.
+
+    The rules read seven columns of the enriched rows twice (profile, then
+    row rules).  Read from the written gold table that costs two column-pruned
+    scans.  When ``enriched`` is an unmaterialized join, ``share_input``
+    writes those seven columns once to the shared checkpoint folder instead
+    of computing the join twice.
+    """
+    if share_input:
+        enriched = materialize(enriched.select(*RULE_INPUT))
     profile = customer_profile(enriched)
     rows = row_level_flags(enriched, settings, watchlist=watchlist, profile=profile)
     return velocity_lifetime_flags(profile, settings).unionByName(rows)

@@ -62,10 +62,16 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back, so
-    several consumers share one computation and a lost executor does not
-    force a recomputation from the raw data.  Without a configured folder
-    the frame is returned as is and each consumer recomputes it."""
-    if configured_checkpoint_dir(df.sparkSession) is None:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back, so several consumers share one computation and a lost
+    executor does not force a recomputation from the raw data.  Without a
+    configured folder the frame is returned as is and each consumer
+    recomputes it."""
+    import uuid
+
+    base = configured_checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
