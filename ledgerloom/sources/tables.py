@@ -145,10 +145,17 @@ class LayerStore:
     def read_stream(self, layer: str, table: str, schema: StructType) -> DataFrame:
         return self.spark.readStream.schema(schema).parquet(self.table_path(layer, table))
 
-    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
-        """Replace a batch table's contents (never used on stream-written tables)."""
+    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
+                  mode: str = "overwrite") -> None:
+        """Replace (or, with ``mode="append"``, extend) a batch table.
+
+        Never used on stream-written tables: rows batch-appended there would
+        be invisible to readers that trust the stream's metadata log.
+        """
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"unsupported write mode {mode!r}")
         path = self.table_path(layer, table)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
