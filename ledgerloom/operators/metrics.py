@@ -138,3 +138,34 @@ def revenue_by_currency_status(transactions: DataFrame) -> DataFrame:
         money_sum("amount").alias("amount"),
         F.count(F.when(~counted_amount("amount"), 1)).alias("missing_amounts"),
     )
+
+
+def known_time_zones(spark) -> DataFrame:
+    """IANA zone names known to this runtime's tz database, one per row."""
+    import zoneinfo
+
+    names = sorted(zoneinfo.available_timezones())
+    return spark.createDataFrame([(n,) for n in names], "zone string")
+
+
+def branch_local_hour_activity(enriched: DataFrame) -> DataFrame:
+    """Transactions and exact amount per branch and local hour of day.
+
+    The event time is shifted into the branch's own time zone.  Zones the tz
+    database does not know (for example ``Unknown`` or bare abbreviations)
+    give a NULL hour rather than a guess; rows without an event time are
+    left out.  The zone list is fixed by the tz database, so it is broadcast.
+    """
+    zones = F.broadcast(known_time_zones(enriched.sparkSession).withColumn("_known", F.lit(True)))
+    timed = enriched.where(F.col("timestamp").isNotNull())
+    marked = timed.join(zones, timed["timezone"] == zones["zone"], "left")
+    local = F.from_utc_timestamp(F.col("timestamp"), F.col("timezone"))
+    micros = F.unix_micros(local)
+    hour = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    return marked.groupBy(
+        "branch_id_trans", "branch_name", "timezone",
+        F.when(F.col("_known"), hour).alias("local_hour"),
+    ).agg(
+        F.count("transaction_id").alias("transactions"),
+        money_sum("amount").alias("amount"),
+    )

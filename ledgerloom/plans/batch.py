@@ -174,6 +174,11 @@ def channel_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFram
     return metrics.channel_metrics(enriched(spark, source_dir, settings))
 
 
+def branch_local_hour_activity(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Branch activity by hour of day in each branch's own time zone."""
+    return metrics.branch_local_hour_activity(enriched(spark, source_dir, settings))
+
+
 def customer_lifetime_totals(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     return metrics.customer_lifetime_totals(silver_transactions(spark, source_dir, settings))
 

@@ -167,3 +167,35 @@ def test_fraud_scores_rank_holdout(spark, data_dir):
         "transaction_id").distinct().count()
     assert scores.count() == silver_ids
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+
+
+def test_branch_local_hours_equal_zoneinfo(spark):
+    import zoneinfo
+
+    from ledgerloom.operators import metrics
+
+    base = dt.datetime(2024, 3, 10, 6, 30)
+    # Made-up enriched rows around a daylight-saving change, plus unknown zones.
+    rows = [
+        ("T1", "B1", "North", "America/New_York", base, 10.0),
+        ("T2", "B1", "North", "America/New_York", base + dt.timedelta(hours=1), 5.5),
+        ("T3", "B2", "South", "Asia/Kolkata", base, 1.25),
+        ("T4", "B3", "West", "Unknown", base, 2.0),
+        ("T5", "B4", "East", "EST", base, 3.0),
+        ("T6", "B2", "South", "Asia/Kolkata", None, 4.0),
+    ]
+    df = spark.createDataFrame(rows, "transaction_id string, branch_id_trans string, branch_name string, "
+                                     "timezone string, timestamp timestamp, amount double")
+    got = {(r["branch_id_trans"], r["local_hour"], r["transactions"], r["amount"])
+           for r in metrics.branch_local_hour_activity(df).collect()}
+    known = zoneinfo.available_timezones()
+    want = {}
+    for txid, branch, _, zone, ts, amount in rows:
+        if ts is None:
+            continue
+        hour = None
+        if zone in known:
+            hour = ts.replace(tzinfo=dt.timezone.utc).astimezone(zoneinfo.ZoneInfo(zone)).hour
+        n, total = want.get((branch, hour), (0, 0.0))
+        want[(branch, hour)] = (n + 1, total + amount)
+    assert got == {(b, h, n, t) for (b, h), (n, t) in want.items()}
