@@ -81,3 +81,37 @@ def test_gold_rerun_replaces_tables(spark, scratch):
     assert first == second
     assert first["bronze_transactions"] == 11 and first["silver_transactions"] == 10
     assert first["gold_joined_transactions_customers_branches"] == 7
+
+
+def test_velocity_stream_counts_late_rows(spark, scratch):
+    """Rows of one customer arrive out of event-time order across three runs;
+    the stream's flags must equal the batch rule over all rows."""
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators import fraud
+
+    root = os.path.join(scratch, "root")
+    settings = Settings(ingest_ts=utc(2024, 6, 30))
+
+    def line(i, minute, customer="C1"):
+        day, rest = divmod(minute, 24 * 60)
+        hour, mins = divmod(rest, 60)
+        return f"T{i:03d},{customer},B1,ATM,deposit,1.00,USD,{day + 1:02d}-06-2024 {hour:02d}:{mins:02d},completed"
+
+    # Made-up arrival order: later events first, then the earlier ones.
+    groups = [
+        [line(i, 600 + 30 * i) for i in range(4)] + [line(50, 100, "C2")],
+        [line(10 + i, 500 + 20 * i) for i in range(3)],
+        [line(20 + i, 900 + 60 * i) for i in range(3)] + [line(30, 3000)],
+    ]
+    store = LayerStore(spark, root)
+    store.create_layers_and_tables()
+    for n, group in enumerate(groups):
+        _land(root, f"g{n}", group)
+        jobs.finish(jobs.ingest_stream(store, "transactions", settings.ingest_ts))
+        jobs.finish(jobs.refine_stream(store, "transactions", settings))
+        jobs.finish(jobs.velocity_window_stream(store, settings))
+    got = sorted(r["transaction_id"] for r in jobs.velocity_window_flags(store).collect())
+    silver = store.read("silver", "silver_transactions").where(F.col("customer_id_trans").isNotNull())
+    want = sorted(r["transaction_id"] for r in fraud.velocity_window_flags(silver, settings).collect())
+    assert got == want and len(want) > 0
