@@ -112,3 +112,34 @@ def export_partitioned(flags: DataFrame, path: str, partition: str = "flag_id")
 def read_partition(spark, path: str, value: str, partition: str = "flag_id") -> DataFrame:
     """Rows of one partition value; the scan touches only that sub-folder."""
     return spark.read.parquet(path).where(F.col(partition) == value)
+
+
+def quarantine_split(store: LayerStore, rows: DataFrame, entity: str) -> DataFrame:
+    """Write the rows of ``entity`` that fail its checks, with every reason,
+    to ``bronze.quarantine_<entity>`` (replacing earlier content), and return
+    the rows that pass, for the caller to load on."""
+    from ledgerloom.operators import quality
+
+    split = quality.quarantine_transactions if entity == "transactions" else quality.quarantine_customers
+    bad, good = split(rows)
+    store.overwrite(bad, "bronze", f"quarantine_{entity}")
+    return good
+
+
+def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, table: str,
+                       layer: str = "silver") -> None:
+    """Upsert raw versions of ``entity`` into its current-state table.
+
+    Each key keeps its winning version (newer replaces older; an older
+    arrival never overwrites a newer one; unseen keys are inserted).  The
+    merge is union-then-latest, so replaying a batch changes nothing.  The
+    new state goes to a fresh folder and the table pointer moves only after
+    the write completes.
+    """
+    from ledgerloom.operators import versions
+
+    current = store.read(layer, table) if store.exists(layer, table) else None
+    merged = versions.merge_latest(current, incoming, entity)
+    path, ckpt = store.fresh_location(layer, table)
+    merged.write.mode("overwrite").parquet(path)
+    store.point_to(layer, table, path, ckpt)

@@ -239,11 +239,9 @@ def customer_upsert_stream(store: LayerStore, raw_stream: DataFrame, settings: S
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        current = store.read("silver", table) if store.exists("silver", table) else None
-        merged = versions.merge_latest(current, batch, "customers")
-        path, ckpt = store.fresh_location("silver", table)
-        merged.write.mode("overwrite").parquet(path)
-        store.point_to("silver", table, path, ckpt)
+        from ledgerloom.plans.layers import merge_into_current
+
+        merge_into_current(store, batch, "customers", table)
 
     return (
         raw_stream.writeStream.option("checkpointLocation", store.checkpoint_path("silver", f"{table}_merge"))
