@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, in DuckDB's dialect.
+"""The batch jobs stated in DuckDB SQL.
 
 Each constant states in plain SQL what the matching job in ``plans.batch``
 returns, over views named after the raw landing datasets (``raw_customers``,

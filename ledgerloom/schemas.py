@@ -1,7 +1,7 @@
 """Fixed schemas of the landing files and the layer tables.
 
 Landing files are headered CSV whose columns bind by position, so the reader
-schemas below are the contract with the files.  Silver and gold column orders
+schemas below are what the files must follow.  Silver and gold column orders
 are kept here too so that writers and readers agree.
 """
 

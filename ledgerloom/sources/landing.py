@@ -1,6 +1,6 @@
 """Headered CSV landing files, read with a fixed schema bound by position.
 
-Nothing is inferred: the reader schema is the contract with the files, so a
+Nothing is inferred: the reader schema is what the files must follow, so a
 file with an extra column or a renamed header still binds by position, and
 unparsable fields become NULL instead of failing the run.  The same reader
 serves batch loads (branches, read in full every run) and the incremental

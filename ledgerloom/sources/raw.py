@@ -1,7 +1,7 @@
 """Raw landing tables stored as Parquet datasets under one folder.
 
 A landing export holds one dataset per entity (``raw_customers``,
-``raw_transactions``, ``raw_branches``) plus reference tables
+``raw_transactions``, ``raw_branches``) plus lookup tables
 (``watchlist``, ``fraud_reviews``).  Each raw row carries the business
 columns of its landing file plus ``source_file`` and ``landed_at``.
 """

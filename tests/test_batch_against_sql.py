@@ -1,4 +1,4 @@
-"""Every batch job equals its reference SQL, on the regular export and on the
+"""Every batch job equals its SQL statement, on the regular export and on the
 export with odd rows (NULLs, repeats, repeated keys)."""
 
 from __future__ import annotations
