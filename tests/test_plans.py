@@ -40,3 +40,10 @@ def test_filters_reach_the_scan(spark, data_dir):
 def test_fixed_dimensions_are_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in plan_of(batch.flag_watchlist(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan_of(batch.build_enriched_transactions(spark, f"{data_dir}/sf0.001"))
+
+
+def test_join_keys_filter_before_dedupe(spark, data_dir):
+    # The inner joins drop NULL keys; Catalyst pushes that below the
+    # deduplication into the Parquet scan, so those rows are never shuffled.
+    plan = plan_of(batch.build_enriched_transactions(spark, f"{data_dir}/sf0.001"))
+    assert "PushedFilters: [IsNotNull(branch_id_trans), IsNotNull(customer_id_trans)]" in plan
