@@ -47,6 +47,11 @@ class Settings:
     velocity_window_seconds: int = 24 * 3600
     # Rows above which a dimension is joined by shuffle instead of broadcast.
     broadcast_row_limit: int = 500_000
+    # When set, customers holding at least this share of all transactions
+    # are joined map-side against a broadcast of their own rows, and only
+    # the rest is shuffled (see ``joins.split_hot_join``).  When unset,
+    # adaptive execution splits skewed join partitions at run time.
+    hot_key_share: float | None = None
 
     def with_(self, **changes) -> "Settings":
         return dataclasses.replace(self, **changes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, Settings
-from ledgerloom.operators.joins import maybe_broadcast
+from ledgerloom.operators.joins import maybe_broadcast, split_hot_join
 from ledgerloom.schemas import ENRICHED_COLUMNS, REPORT_TIME
 
 
@@ -47,10 +47,12 @@ def enrich_transactions(transactions: DataFrame, customers: DataFrame, branches:
     br = branch_side(branches)
     if check_sizes:
         br = maybe_broadcast(br, settings.broadcast_row_limit)
-    joined = (
-        tx.join(br, tx["branch_id_trans"] == br["branch_id"], "inner")
-        .join(cust, tx["customer_id_trans"] == cust["customer_id"], "inner")
-    )
+    with_branch = tx.join(br, tx["branch_id_trans"] == br["branch_id"], "inner")
+    if settings.hot_key_share and not with_branch.isStreaming:
+        joined = split_hot_join(with_branch, cust, "customer_id_trans", "customer_id",
+                                settings.hot_key_share, settings.broadcast_row_limit)
+    else:
+        joined = with_branch.join(cust, with_branch["customer_id_trans"] == cust["customer_id"], "inner")
     return joined.select(*ENRICHED_COLUMNS)
 
 

@@ -47,3 +47,15 @@ def test_join_keys_filter_before_dedupe(spark, data_dir):
     # deduplication into the Parquet scan, so those rows are never shuffled.
     plan = plan_of(batch.build_enriched_transactions(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(branch_id_trans), IsNotNull(customer_id_trans)]" in plan
+
+
+def test_hot_key_split_equals_plain_join(spark, data_dir):
+    from ledgerloom.config import Settings
+    from tests.compare import spark_rows
+
+    source = f"{data_dir}/sf0.01"
+    plain = spark_rows(batch.build_enriched_transactions(spark, source))
+    split = batch.build_enriched_transactions(spark, source, Settings(hot_key_share=0.05))
+    assert spark_rows(split) == plain
+    # The hot customer's rows meet its customer rows in a broadcast join.
+    assert plan_of(split).count("BroadcastHashJoin") >= 3
