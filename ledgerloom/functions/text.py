@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# The UDF below ships with its code, so Python workers can run it even where
+# this package is not installed next to them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
