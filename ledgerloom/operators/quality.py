@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from ledgerloom.functions.money import counted_amount
 from ledgerloom.functions.timeparse import strict_date, strict_timestamp, utc_date
 from ledgerloom.schemas import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
@@ -136,7 +135,3 @@ def late_arrival_alerts(raw: DataFrame, late_hours: float = 24.0) -> DataFrame:
         "transaction_id", "customer_id_trans", "source_file", "landed_at",
         event.alias("event_time"), delay.alias("delay_hours"),
     )
-
-
-def amount_missing(amount: Column) -> Column:
-    return ~counted_amount(amount)

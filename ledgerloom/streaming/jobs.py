@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom import schemas
 from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.money import exact_amount
-from ledgerloom.operators import cleanse, enrich, fraud, quality, versions
+from ledgerloom.operators import cleanse, enrich, fraud, quality
 from ledgerloom.schemas import TRANSACTION_COLUMNS
 from ledgerloom.sources.landing import read_landing, stream_landing
 from ledgerloom.sources.tables import BRONZE_TABLES, SILVER_TABLES, LayerStore
