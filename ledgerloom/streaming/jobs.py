@@ -64,15 +64,6 @@ def ingest_branches(store: LayerStore, ingest_ts: dt.datetime | None = None,
     store.overwrite(cleanse.stamp_ingest_time(rows, ingest_ts), "bronze", BRONZE_TABLES["branches"])
 
 
-def quarantine_landing(store: LayerStore, entity: str, csv_options: dict | None = None) -> None:
-    """Batch check of all landing rows; failing rows replace the quarantine table."""
-    rows = read_landing(store.spark, store.landing_path(entity), entity, csv_options).withColumn(
-        "source_file", F.input_file_name())
-    split = quality.quarantine_transactions if entity == "transactions" else quality.quarantine_customers
-    bad, _ = split(rows)
-    store.overwrite(bad, "bronze", f"quarantine_{entity}")
-
-
 # Silver -------------------------------------------------------------------------
 
 def bronze_stream(store: LayerStore, entity: str) -> DataFrame:
