@@ -127,19 +127,36 @@ def quarantine_split(store: LayerStore, rows: DataFrame, entity: str) -> DataFra
 
 
 def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, table: str,
-                       layer: str = "silver") -> None:
+                       layer: str = "silver", buckets: int = 64) -> None:
     """Upsert raw versions of ``entity`` into its current-state table.
 
     Each key keeps its winning version (newer replaces older; an older
     arrival never overwrites a newer one; unseen keys are inserted).  The
-    merge is union-then-latest, so replaying a batch changes nothing.  The
-    new state goes to a fresh folder and the table pointer moves only after
-    the write completes.
+    state is partitioned into hash buckets of the key, so a merge reads and
+    rewrites only the buckets its incoming rows touch, not the whole table.
+    The new state of those buckets is first written to a staging folder of
+    its own, then replaces them with a dynamic partition overwrite.  The
+    merge is union-then-latest, so a replayed batch (for example after a
+    failure between the two writes) gives the same table.
     """
+    import uuid
+
     from ledgerloom.operators import versions
 
-    current = store.read(layer, table) if store.exists(layer, table) else None
-    merged = versions.merge_latest(current, incoming, entity)
-    path, ckpt = store.fresh_location(layer, table)
-    merged.write.mode("overwrite").parquet(path)
-    store.point_to(layer, table, path, ckpt)
+    key = "customer_id" if entity == "customers" else "transaction_id"
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    rows = incoming.where(F.col(key).isNotNull()).withColumn("bucket", bucket)
+    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    path = store.table_path(layer, table)
+    merged_input = rows.drop("bucket")
+    if store.exists(layer, table):
+        current = store.read(layer, table).where(F.col("bucket").isin(touched)).drop("bucket")
+        merged_input = current.unionByName(merged_input)
+    merged = versions.merge_latest(None, merged_input, entity).withColumn("bucket", bucket)
+    staging = f"{store.root}/state/{layer}/{table}/staging-{uuid.uuid4().hex}"
+    # One file per touched bucket rather than one per bucket and task.
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+    (store.spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))

@@ -223,10 +223,10 @@ def customer_upsert_stream(store: LayerStore, raw_stream: DataFrame, settings: S
                            trigger: dict = AVAILABLE_NOW, table: str = "customer_current") -> StreamingQuery:
     """Merge each micro-batch of customer versions into the current-state table.
 
-    The state table keeps the winning raw version per customer; merging is
-    union-then-latest, so replaying a micro-batch or receiving an older
-    version late changes nothing.  Each merge writes a fresh version folder
-    and then repoints the table, so readers never see a half-written state.
+    The state table keeps the winning raw version per customer, bucketed by
+    a hash of the id; each micro-batch rewrites only the buckets it touches.
+    Merging is union-then-latest, so replaying a micro-batch or receiving an
+    older version late changes nothing.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
