@@ -28,20 +28,24 @@ def bronze(spark: SparkSession, source_dir: str, entity: str, settings: Settings
 
 
 def silver_customers(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Silver customers derived from the raw export."""
     return cleanse.refine_customers(bronze(spark, source_dir, "customers", settings), settings)
 
 
 def silver_transactions(spark, source_dir, settings: Settings = DEFAULT, fill_missing=False) -> DataFrame:
+    """Silver transactions derived from the raw export."""
     return cleanse.refine_transactions(
         bronze(spark, source_dir, "transactions", settings), settings, fill_missing=fill_missing
     )
 
 
 def silver_branches(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Silver branches derived from the raw export."""
     return cleanse.refine_branches(bronze(spark, source_dir, "branches", settings), settings)
 
 
 def enriched(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Silver transactions joined to their silver customer and branch rows."""
     return enrich.enrich_transactions(
         silver_transactions(spark, source_dir, settings),
         silver_customers(spark, source_dir, settings),
@@ -75,10 +79,12 @@ def fill_transaction_nulls(spark, source_dir, settings: Settings = DEFAULT) -> D
 # Gold layer ---------------------------------------------------------------
 
 def build_enriched_transactions(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """The gold enriched-transaction table: every matching (transaction, customer version, branch version)."""
     return enriched(spark, source_dir, settings)
 
 
 def build_customer_segments(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """All five rule-based segments in long form; a customer may be in several."""
     return segments.customer_segments(
         silver_transactions(spark, source_dir, settings),
         silver_customers(spark, source_dir, settings),
@@ -87,66 +93,80 @@ def build_customer_segments(spark, source_dir, settings: Settings = DEFAULT) ->
 
 
 def build_fraud_flags(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """All five fraud rules over the enriched rows; a transaction may carry several flags."""
     return fraud.fraud_flags(
         enriched(spark, source_dir, settings), raw.read_watchlist(spark, source_dir), settings
     )
 
 
 def build_comprehensive_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer, branch and channel metrics side by side at the observed grain."""
     return metrics.comprehensive_metrics(enriched(spark, source_dir, settings), settings)
 
 
 # Segments -----------------------------------------------------------------
 
 def segment_high_value(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer ids whose exact lifetime amount exceeds the high-value threshold."""
     return segments.segment_high_value(silver_transactions(spark, source_dir, settings), settings)
 
 
 def segment_inactive(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer ids whose latest valid transaction is older than the inactivity cutoff."""
     return segments.segment_inactive(silver_transactions(spark, source_dir, settings), settings)
 
 
 def segment_new_user(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer versions that joined within the last calendar month (future dates included)."""
     return segments.segment_new_user(silver_customers(spark, source_dir, settings), settings)
 
 
 def segment_credit_risk(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer versions with a credit score below the risk threshold (missing counts as 0)."""
     return segments.segment_credit_risk(silver_customers(spark, source_dir, settings), settings)
 
 
 def segment_loyal(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer versions that joined more than the loyalty period before the as-of date."""
     return segments.segment_loyal(silver_customers(spark, source_dir, settings), settings)
 
 
 def segment_membership_matrix(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per segmented customer with a yes/no column per segment."""
     return segments.membership_matrix(build_customer_segments(spark, source_dir, settings))
 
 
 # Fraud flags ---------------------------------------------------------------
 
 def flag_unusual_amount(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Enriched rows whose amount is above the unusual-amount threshold."""
     return fraud.flag_unusual_amount(enriched(spark, source_dir, settings), settings)
 
 
 def flag_velocity_lifetime(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """One flag per customer with more than five transactions, on the earliest one."""
     return fraud.flag_velocity_lifetime(enriched(spark, source_dir, settings), settings)
 
 
 def flag_velocity_windowed(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Enriched rows whose customer had more than five rows in the trailing 24 hours."""
     return fraud.velocity_window_flags(enriched(spark, source_dir, settings), settings)
 
 
 def flag_new_geolocation(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Enriched rows at a location other than the customer's most frequent one."""
     return fraud.flag_new_geolocation(enriched(spark, source_dir, settings), settings)
 
 
 def flag_watchlist(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Enriched rows whose customer name is exactly on the watchlist."""
     return fraud.flag_watchlist(
         enriched(spark, source_dir, settings), raw.read_watchlist(spark, source_dir), settings
     )
 
 
 def flag_pattern_anomaly(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Enriched rows whose transaction type is exactly 'suspicious'."""
     return fraud.flag_pattern_anomaly(enriched(spark, source_dir, settings), settings)
 
 
@@ -163,14 +183,17 @@ def fraud_case_queue(spark, source_dir, settings: Settings = DEFAULT) -> DataFra
 # Metrics ------------------------------------------------------------------
 
 def customer_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Total, average, count and lifetime value per (customer id, name)."""
     return metrics.customer_metrics(enriched(spark, source_dir, settings))
 
 
 def branch_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue and transaction count per (branch id, branch name)."""
     return metrics.branch_metrics(enriched(spark, source_dir, settings))
 
 
 def channel_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Transaction count and revenue per channel, NULL its own channel."""
     return metrics.channel_metrics(enriched(spark, source_dir, settings))
 
 
@@ -180,26 +203,32 @@ def branch_local_hour_activity(spark, source_dir, settings: Settings = DEFAULT)
 
 
 def customer_lifetime_totals(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Exact amount total per customer id over all silver transactions."""
     return metrics.customer_lifetime_totals(silver_transactions(spark, source_dir, settings))
 
 
 def last_transaction_per_customer(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Latest valid event time per customer id."""
     return metrics.last_transaction_per_customer(silver_transactions(spark, source_dir, settings))
 
 
 def branch_daily_revenue(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue and transaction count per branch and UTC calendar day."""
     return metrics.branch_daily_revenue(enriched(spark, source_dir, settings))
 
 
 def channel_monthly_volume(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Transaction count and amount per channel and UTC calendar month."""
     return metrics.channel_monthly_volume(silver_transactions(spark, source_dir, settings))
 
 
 def revenue_by_currency_status(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Counts, amounts and missing amounts per (currency, status), as stored."""
     return metrics.revenue_by_currency_status(silver_transactions(spark, source_dir, settings))
 
 
 def orphan_transactions_report(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Silver transactions the enrichment drops, with the missing side named."""
     return enrich.unmatched_transactions(
         silver_transactions(spark, source_dir, settings),
         silver_customers(spark, source_dir, settings),
@@ -241,6 +270,7 @@ def merge_transactions_latest_status(spark, source_dir, settings: Settings = DEF
 
 
 def customer_version_history(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Validity intervals of each customer record version."""
     return versions.customer_history(raw.read_raw(spark, source_dir, "customers"))
 
 
@@ -266,16 +296,19 @@ def parse_addresses_trimmed(spark, source_dir, settings: Settings = DEFAULT) ->
 # Data quality -----------------------------------------------------------------
 
 def quarantine_bad_transactions(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Raw transaction rows failing at least one check, with every failed check."""
     bad, _ = quality.quarantine_transactions(raw.read_raw(spark, source_dir, "transactions"))
     return bad
 
 
 def quarantine_bad_customers(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Raw customer rows with unparseable dates or unsplittable addresses, with reasons."""
     bad, _ = quality.quarantine_customers(raw.read_raw(spark, source_dir, "customers"))
     return bad
 
 
 def data_quality_profile(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Rows, NULLs, blanks and exact distinct values of every raw business column."""
     frames = [
         quality.column_profile(raw.read_raw(spark, source_dir, entity), raw.RAW_TABLES[entity],
                                BUSINESS_COLUMNS[entity])
@@ -285,22 +318,26 @@ def data_quality_profile(spark, source_dir, settings: Settings = DEFAULT) -> Dat
 
 
 def duplicate_delivery_report(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Transaction ids delivered on several rows: versions, files and landing span."""
     return quality.duplicate_deliveries(raw.read_raw(spark, source_dir, "transactions"))
 
 
 def late_arrival_report(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Per landing day: rows, timed rows, rows landing over a day late, largest delay."""
     return quality.late_arrivals(raw.read_raw(spark, source_dir, "transactions"))
 
 
 # Screening and links ----------------------------------------------------------
 
 def screen_watchlist_normalized(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer names equal to a listed name after NFKC, case and spacing folding."""
     return screening.screen_normalized(
         silver_customers(spark, source_dir, settings), raw.read_watchlist(spark, source_dir), settings
     )
 
 
 def screen_watchlist_fuzzy(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customer names within two edits of a listed name after normalization."""
     return screening.screen_fuzzy(
         silver_customers(spark, source_dir, settings), raw.read_watchlist(spark, source_dir),
         settings=settings,
@@ -308,6 +345,7 @@ def screen_watchlist_fuzzy(spark, source_dir, settings: Settings = DEFAULT) -> D
 
 
 def shared_contact_rings(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Customers linked, directly or transitively, by a shared phone or email."""
     edges = rings.contact_edges(silver_customers(spark, source_dir, settings))
     return rings.connected_rings(edges)
 
@@ -315,10 +353,12 @@ def shared_contact_rings(spark, source_dir, settings: Settings = DEFAULT) -> Dat
 # Activity ---------------------------------------------------------------------
 
 def customer_burst_sessions(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Runs of over five transactions each within 30 minutes of the previous one."""
     return activity.burst_sessions(silver_transactions(spark, source_dir, settings))
 
 
 def approx_distinct_customers_per_branch(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per branch id."""
     est = activity.approx_distinct_per_group(
         silver_transactions(spark, source_dir, settings), "branch_id_trans", "customer_id_trans"
     )
@@ -326,10 +366,12 @@ def approx_distinct_customers_per_branch(spark, source_dir, settings: Settings =
 
 
 def amount_quantiles_per_channel(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per channel."""
     return activity.amount_quantiles(silver_transactions(spark, source_dir, settings), "channel")
 
 
 def approx_top_customers(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """The 20 customer ids with the most silver transactions."""
     return activity.top_counts(silver_transactions(spark, source_dir, settings), "customer_id_trans", 20)
 
 
@@ -374,6 +416,7 @@ def customer_360(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def cleanse_amount():
+    """The amount as an exact decimal (NULL for NULL and NaN)."""
     from ledgerloom.functions.money import exact_amount
 
     return exact_amount("amount")
@@ -413,6 +456,7 @@ def fraud_rule_precision(spark, source_dir, settings: Settings = DEFAULT) -> Dat
 # Learned ------------------------------------------------------------------------
 
 def fraud_model_scores(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """A learned fraud probability for every silver transaction id."""
     return learn.fraud_scores(
         silver_transactions(spark, source_dir, settings),
         silver_customers(spark, source_dir, settings),
@@ -423,4 +467,5 @@ def fraud_model_scores(spark, source_dir, settings: Settings = DEFAULT) -> DataF
 
 
 def customer_clusters(spark, source_dir, settings: Settings = DEFAULT, k: int = 5) -> DataFrame:
+    """K-means groups of customer ids by spending behaviour."""
     return learn.spending_clusters(silver_transactions(spark, source_dir, settings), k, settings)
