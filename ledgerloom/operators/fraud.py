@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.timeparse import epoch_seconds
-from ledgerloom.operators.joins import maybe_broadcast
+from ledgerloom.operators.joins import maybe_broadcast, split_hot_join
 from ledgerloom.operators.rules import Rule, apply_rules
 from ledgerloom.schemas import FLAG_COLUMNS
 from ledgerloom.session import materialize
@@ -122,7 +122,14 @@ def row_level_flags(enriched: DataFrame, settings: Settings = DEFAULT, watchlist
                 usual_side = profile.select(
                     F.col("customer_id_trans").alias("_cust"), F.col("usual_location").alias("_usual")
                 )
-                frame = frame.join(usual_side, frame["customer_id_trans"] == usual_side["_cust"], "left")
+                if settings.hot_key_share and not frame.isStreaming:
+                    # The profile comes from these same rows, so every
+                    # customer has a profile row and an inner join keeps all
+                    # rows; hot customers join map-side.
+                    frame = split_hot_join(frame, usual_side, "customer_id_trans", "_cust",
+                                           settings.hot_key_share, settings.broadcast_row_limit)
+                else:
+                    frame = frame.join(usual_side, frame["customer_id_trans"] == usual_side["_cust"], "left")
                 usual = F.col("_usual")
             rules.append(_rule(flag, settings, ~F.col("location").eqNullSafe(usual)))
     if not rules:

@@ -59,3 +59,5 @@ def test_hot_key_split_equals_plain_join(spark, data_dir):
     assert spark_rows(split) == plain
     # The hot customer's rows meet its customer rows in a broadcast join.
     assert plan_of(split).count("BroadcastHashJoin") >= 3
+    flags = spark_rows(batch.build_fraud_flags(spark, source))
+    assert spark_rows(batch.build_fraud_flags(spark, source, Settings(hot_key_share=0.05))) == flags
