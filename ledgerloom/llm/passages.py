@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import map_texts, mixed, runs_of, word_hasher
+from ledgerloom.llm.texts import map_texts, runs_of, word_hasher
 from ledgerloom.scratch import Scratch
 
 WINDOW = 13
@@ -133,12 +133,10 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
             columns: list[list] = [[], [], [], [], [], []]
             for doc, own, some in zip(ids, np.split(words, np.cumsum(counts)[:-1]), wanted):
                 anchors, starts, ends = anchored(own, window)
-                total = np.zeros(len(own) + 1, np.uint64)
-                np.cumsum(mixed(own), out=total[1:])
                 chosen = np.flatnonzero(np.isin(anchors.view(np.int64), np.array(some, np.int64)))
                 for anchor, start, end in zip(anchors[chosen].view(np.int64).tolist(), starts[chosen].tolist(),
                                               ends[chosen].tolist()):
-                    content = own[start:end].tobytes()
+                    content = own[start:end].astype(np.uint32).tobytes()
                     for column, value in zip(columns, (doc, start, end - start, anchor,
                                                        hashlib.blake2b(content, digest_size=12).digest(), content)):
                         column.append(value)
@@ -161,7 +159,7 @@ def _repeated_in_shards(segments: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             names, found = [], []
             for a, doc, name, content in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                words = np.frombuffer(content, np.uint64).tolist()
+                words = np.frombuffer(content, np.uint32).tolist()
                 if a != anchor:
                     anchor, document, automaton, waiting = a, doc, None, []
                 elif doc != document:
@@ -194,13 +192,15 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor"))
         wanted = scratch.table(anchors.join(repeated, "anchor").groupBy("doc_id").agg(
             F.collect_set("anchor").alias("wanted")))
+        scratch.drop_last(1)
         segments = scratch.table(_segments(docs.join(wanted, "doc_id"), window))
+        scratch.drop_last(1)
         different = segments.groupBy("segment").agg(
-            F.min("doc_id").alias("first"), F.first("anchor").alias("anchor"), F.first("words").alias("words"))
+            F.min("doc_id").alias("first"), F.min("anchor").alias("anchor"), F.first("words").alias("words"))
         different = scratch.table(different)
         spans = scratch.table(_repeated_in_shards(
             different.repartition("anchor").sortWithinPartitions("anchor", "first"), window))
-        known = different.select("segment", "first").join(spans, "segment", "left")
+        known = scratch.table(different.select("segment", "first").join(spans, "segment", "left"))
         held = segments.select("doc_id", "start", "size", "segment").join(known, "segment")
         later = held.where("doc_id > first").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
         pairs = F.expr("transform(sequence(0, size(spans) - 2, 2), i -> struct(spans[i] as a, spans[i + 1] as b))")
