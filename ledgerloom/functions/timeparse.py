@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIMESTAMP_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}$"
-_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+_TIMESTAMP_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}\z"
+_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,11 +1,8 @@
 """Connected groups of customers linked by shared contact details.
 
 The link graph is bipartite: customers on one side, contact keys (phone
-digits, normalized email) on the other.  Components are found by min-label
-propagation with DataFrame joins and aggregates; each round lowers every
-customer's label to the smallest label reachable through one key.  Only keys
-held by at least two customers are kept, so the graph contains only real
-links.  Lineage is cut with a reliable checkpoint every round.
+digits, normalized email) on the other.  Only keys held by at least two
+customers are kept, so the graph contains only real links.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import digits_only
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.operators.components import connected_components
 
 
 def contact_edges(customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
@@ -30,33 +27,16 @@ def contact_edges(customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     return edges.join(shared.select("contact"), "contact", "left_semi")
 
 
-def connected_rings(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_rings(edges: DataFrame) -> DataFrame:
     """(customer_id, ring_id, ring_size) for components of two or more customers.
 
-    ``ring_id`` is the smallest customer_id of the component.
+    ``ring_id`` is the smallest customer_id of the component.  Every holder of
+    a contact is linked with the smallest one, which connects the same
+    customers as links between all of them.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select("customer_id", "contact").checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_key = edges.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("k_label"))
-        proposed = edges.join(by_key, "contact").groupBy("customer_id").agg(F.min("k_label").alias("p"))
-        updated = (
-            labels.join(proposed, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("p", "label")).alias("label"),
-                    (F.coalesce(F.col("p"), F.col("label")) < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"contact rings did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("ring_size") >= 2)
-        .select("customer_id", F.col("label").alias("ring_id"), "ring_size")
-    )
+    lowest = edges.groupBy("contact").agg(F.min("customer_id").alias("lowest"))
+    links = edges.join(lowest, "contact").select("customer_id", "lowest")
+    labels = connected_components(links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
+    return labels.join(sizes, "component").select(
+        F.col("id").alias("customer_id"), F.col("component").alias("ring_id"), "ring_size")

@@ -104,7 +104,8 @@ def export_partitioned(flags: DataFrame, path: str, partition: str = "flag_id")
     """Write rows to a folder partitioned by ``partition`` (replacing earlier
     content) and return them read back from the folder."""
     spark = flags.sparkSession
-    flags.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    # Large values are split over several tasks; small ones still get one file.
+    flags.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(path)
     back = spark.read.parquet(path)
     return back.select(*flags.columns)
 
@@ -156,7 +157,7 @@ def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, tabl
         merged_input = current.unionByName(merged_input)
     merged = versions.merge_latest(None, merged_input, entity).withColumn("bucket", bucket)
     staging = f"{store.root}/state/{layer}/{table}/staging-{uuid.uuid4().hex}"
-    # One file per touched bucket rather than one per bucket and task.
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+    # One file per small bucket; large buckets are split over several tasks.
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staging)
     (store.spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))

@@ -8,13 +8,20 @@ transactions), and Arrow for the few vectorized Python steps.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.scratch import Scratch
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot customer's join also where the next step could reuse its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Deduplicating streams remember every row; that state lives on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -35,43 +42,8 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Iterative jobs cut their lineage there.  The folder must be set by the
-    deployment; it is never guessed, because a machine-local folder would be
-    lost with its executor.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
-    return path
-
-
-def configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder if the deployment set one, else None."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    return spark.sparkContext.getCheckpointDir() or None
-
-
-def materialize(df):
-    """Write ``df`` once as Parquet under the shared checkpoint folder and
-    read it back, so several consumers share one computation and a lost
-    executor does not force a recomputation from the raw data.  Without a
-    configured folder the frame is returned as is and each consumer
-    recomputes it."""
-    import uuid
-
-    base = configured_checkpoint_dir(df.sparkSession)
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the folder all executors share and read
+    it back, so several consumers share one computation and a lost executor
+    does not force a recomputation from the raw data."""
+    return Scratch(df.sparkSession).result(df)

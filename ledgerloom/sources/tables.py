@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -43,6 +45,20 @@ GOLD_TABLES = [
 ]
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The frame that ``read`` returns, or None if its folder is missing or empty.
+
+    Any other error is raised: taking a failed read for a missing table would
+    let the next write replace the table's rows.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 @dataclasses.dataclass
 class LayerStore:
     spark: SparkSession
@@ -67,10 +83,8 @@ class LayerStore:
         return self._pointers[key]
 
     def _read_pointer(self, layer: str, table: str) -> tuple[str, str] | None:
-        try:
-            rows = self.spark.read.json(self._pointer(layer, table)).collect()
-        except Exception:  # no pointer written yet
-            return None
+        records = read_if_present(lambda: self.spark.read.json(self._pointer(layer, table)))
+        rows = records.collect() if records is not None else []
         if not rows:
             return None
         latest = max(rows, key=lambda r: r["written"])
@@ -136,11 +150,7 @@ class LayerStore:
         return reader.parquet(self.table_path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.read(layer, table).schema
-            return True
-        except Exception:  # nothing written yet
-            return False
+        return read_if_present(lambda: self.read(layer, table)) is not None
 
     def read_stream(self, layer: str, table: str, schema: StructType) -> DataFrame:
         return self.spark.readStream.schema(schema).parquet(self.table_path(layer, table))

@@ -22,7 +22,7 @@ from ledgerloom.functions.money import exact_amount
 from ledgerloom.operators import cleanse, enrich, fraud, quality
 from ledgerloom.schemas import TRANSACTION_COLUMNS
 from ledgerloom.sources.landing import read_landing, stream_landing
-from ledgerloom.sources.tables import BRONZE_TABLES, SILVER_TABLES, LayerStore
+from ledgerloom.sources.tables import BRONZE_TABLES, SILVER_TABLES, LayerStore, read_if_present
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -293,11 +293,9 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
         busy = counts.where(F.col("window_count") > settings.velocity_threshold)
         candidates = rows.where(F.col("day").isin(touched)).join(
             busy.select("customer_id_trans", "timestamp"), ["customer_id_trans", "timestamp"], "left_semi")
-        try:
-            earlier = spark.read.parquet(flags_path).where(F.col("epoch") < epoch_id).select("row_key")
-            fresh = candidates.join(earlier, "row_key", "left_anti")
-        except Exception:  # no flags written yet
-            fresh = candidates
+        earlier = read_if_present(lambda: spark.read.parquet(flags_path))
+        fresh = candidates if earlier is None else candidates.join(
+            earlier.where(F.col("epoch") < epoch_id).select("row_key"), "row_key", "left_anti")
         flags = fresh.select(
             F.lit(fraud.VELOCITY[0]).alias("flag_id"), "transaction_id",
             F.lit(fraud.VELOCITY[1]).alias("flag_type"),
