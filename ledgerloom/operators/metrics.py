@@ -140,12 +140,48 @@ def revenue_by_currency_status(transactions: DataFrame) -> DataFrame:
     )
 
 
-def known_time_zones(spark) -> DataFrame:
-    """IANA zone names known to this runtime's tz database, one per row."""
+def revenue_in_dollars(enriched: DataFrame, rates: DataFrame) -> DataFrame:
+    """Revenue in US dollars per (branch id, branch name, channel).
+
+    An amount is converted at its currency's latest rate on or before the UTC
+    day of the transaction; of several rates for one day the last published
+    counts, and rates that are no positive number count as never published.
+    Dollar amounts need no rate.  Currency codes match whatever their case and
+    surrounding spaces.
+
+    Amounts are first summed per group, currency and day, which also takes a
+    hot branch or customer apart; only the distinct days meet the rates.
+    """
+    keys = ["branch_id_trans", "branch_name", "channel"]
+    daily = enriched.groupBy(*keys, F.upper(F.trim("currency")).alias("code"), utc_date("timestamp").alias("day")).agg(
+        decimal_total("amount").alias("_total"), F.count(F.when(counted_amount("amount"), 1)).alias("_n"))
+    usable = rates.where((F.col("usd_per_unit") > 0) & (F.col("usd_per_unit") < float("inf")))
+    published = usable.groupBy(F.upper(F.trim("currency")).alias("code"), F.col("rate_date").alias("day")).agg(
+        F.max(F.struct("published_at", "rate_id", "usd_per_unit"))["usd_per_unit"].alias("rate"))
+    wanted = daily.select("code", "day", F.lit(None).cast("double").alias("rate"))
+    by_day = published.union(wanted).where("code is not null and day is not null").groupBy("code", "day").agg(
+        F.max("rate").alias("rate"))
+    known = by_day.select("code", "day", F.last("rate", True).over(
+        Window.partitionBy("code").orderBy("day")).alias("rate"))
+    rate = F.when(F.col("code") == "USD", 1.0).otherwise(F.col("rate"))
+    priced = daily.join(known, ["code", "day"], "left").withColumn("rate", rate)
+    return priced.groupBy(*keys).agg(
+        F.sum(F.col("_total").cast("double") * F.col("rate")).alias("revenue_usd"),
+        F.coalesce(F.sum(F.when(F.col("rate").isNotNull(), F.col("_n"))), F.lit(0)).alias("converted_rows"),
+        F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("_n"))), F.lit(0)).alias("unconverted_rows"),
+    )
+
+
+def zone_names(spark) -> list[str]:
+    """Time zone names that both Python's and the JVM's tz database know."""
     import zoneinfo
 
-    names = sorted(zoneinfo.available_timezones())
-    return spark.createDataFrame([(n,) for n in names], "zone string")
+    return sorted(zoneinfo.available_timezones() & set(spark._jvm.java.time.ZoneId.getAvailableZoneIds()))
+
+
+def known_time_zones(spark) -> DataFrame:
+    """:func:`zone_names`, one per row."""
+    return spark.createDataFrame([(n,) for n in zone_names(spark)], "zone string")
 
 
 def branch_local_hour_activity(enriched: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from ledgerloom.functions.money import decimal_total
 from ledgerloom.functions.timeparse import strict_date, strict_timestamp, utc_date
-from ledgerloom.schemas import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+from ledgerloom.operators.metrics import zone_names
+from ledgerloom.schemas import BRANCH_COLUMNS, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -44,6 +46,15 @@ def customer_checks() -> list[tuple[str, Column]]:
     ]
 
 
+def branch_checks(spark) -> list[tuple[str, Column]]:
+    """A zone is valid if it is UTC or a region/city name, letter for letter."""
+    zones = ["UTC", *(z for z in zone_names(spark) if "/" in z)]
+    return [
+        ("missing_branch_id", F.col("branch_id").isNull()),
+        ("bad_timezone", F.col("timezone").isNull() | ~F.col("timezone").isin(zones)),
+    ]
+
+
 def split_quarantine(rows: DataFrame, checks: list[tuple[str, Column]],
                      keep: list[str]) -> tuple[DataFrame, DataFrame]:
     """(failing rows with ``reasons``, passing rows) from one evaluation."""
@@ -61,6 +72,36 @@ def quarantine_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_quarantine(raw, customer_checks(), CUSTOMER_COLUMNS + ["source_file"])
 
 
+def quarantine_branches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_quarantine(raw, branch_checks(raw.sparkSession), BRANCH_COLUMNS + ["source_file"])
+
+
+def landing_reconciliation(raw: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """What became of the transaction rows of each landing file.
+
+    Of equal rows the one that landed first counts and the others are repeated.
+    It is joined if silver has its customer and its branch, else dropped.  Rows
+    are counted per file, customer and branch before the look-ups, so a hot
+    customer meets them as a few rows.
+    """
+    firsts = raw.groupBy(*TRANSACTION_COLUMNS).agg(
+        F.min(F.struct("landed_at", "source_file"))["source_file"].alias("source_file"))
+    grouped = firsts.groupBy("source_file", "customer_id_trans", "branch_id_trans").agg(
+        F.count("*").alias("_n"), decimal_total("amount").alias("_amount"))
+    owners = customers.select(F.col("customer_id").alias("customer_id_trans")).distinct().withColumn("_c", F.lit(1))
+    places = branches.select(F.col("branch_id").alias("branch_id_trans")).distinct().withColumn("_b", F.lit(1))
+    marked = grouped.join(owners, "customer_id_trans", "left").join(places, "branch_id_trans", "left")
+    joined = F.col("_c").isNotNull() & F.col("_b").isNotNull()
+    fate = marked.groupBy("source_file").agg(
+        F.sum("_n").alias("_firsts"), F.sum(F.when(joined, F.col("_n")).otherwise(0)).alias("joined_rows"),
+        F.sum(F.when(joined, F.col("_amount"))).cast("double").alias("joined_amount"))
+    delivered = raw.groupBy("source_file").agg(F.count("*").alias("delivered_rows"))
+    firsts_, joined_ = F.coalesce("_firsts", F.lit(0)), F.coalesce("joined_rows", F.lit(0))
+    return delivered.join(fate, "source_file", "left").select(
+        "source_file", "delivered_rows", (F.col("delivered_rows") - firsts_).alias("repeated_rows"),
+        (firsts_ - joined_).alias("dropped_rows"), joined_.alias("joined_rows"), "joined_amount")
+
+
 def column_profile(rows: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """Rows, NULLs (NaN counted as NULL), blank text and exact distinct values
     for each column, as one row per column.

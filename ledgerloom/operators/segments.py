@@ -11,13 +11,14 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, UTC, Settings
 from ledgerloom.functions.money import decimal_total
+from ledgerloom.functions.timeparse import strict_date, strict_timestamp, utc_date
 from ledgerloom.operators.rules import Rule, apply_rules
-from ledgerloom.schemas import SEGMENT_COLUMNS
+from ledgerloom.schemas import SEGMENT_COLUMNS, TRANSACTION_COLUMNS
 
 # Segment names and the descriptions written with them.
 HIGH_VALUE = ("High_Value", "Customers with high transaction volume")
@@ -133,3 +134,51 @@ def membership_matrix(segments: DataFrame) -> DataFrame:
     wide = segments.groupBy("customer_id").agg(*flags)
     count = sum(F.col(name.lower()).cast("int") for name, _ in SEGMENT_ORDER)
     return wide.withColumn("segment_count", count.cast("int"))
+
+
+def membership_history(raw_transactions: DataFrame, raw_customers: DataFrame, as_of_dates: list[dt.date],
+                       settings: Settings = DEFAULT) -> DataFrame:
+    """(customer_id, segment_name, valid_from, valid_to) over a series of as-of dates.
+
+    A membership on a date follows from the rows that had landed before it.  An
+    interval is an unbroken run of dates; ``valid_to`` is the first date after
+    it, NULL if it lasts to the end of the series.  Transactions are read once:
+    running totals per customer and date stand for one run of the rules per date.
+    """
+    n = len(as_of_dates)
+    dates = F.array(*map(F.lit, sorted(as_of_dates)))
+    # Number of the first as-of date that sees a row; n if none does.
+    seen = F.size(F.filter(dates, lambda d: d <= utc_date("landed_at")))
+
+    def on_dates(rows: DataFrame, until: Column) -> DataFrame:
+        numbered = rows.where(F.col("seen") < n).withColumn("i", F.explode(F.sequence("seen", until - 1)))
+        return numbered.withColumn("as_of", F.get(dates, F.col("i")))
+
+    def members(rows: DataFrame, rules: dict) -> DataFrame:
+        names = F.array_compact(F.array(*(F.when(rule, segment[0]) for segment, rule in rules.items())))
+        return rows.select("customer_id", F.explode(names).alias("segment_name"), "i")
+
+    deliveries = raw_transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+    totals = deliveries.groupBy(F.col("customer_id_trans").alias("customer_id"), seen.alias("seen")).agg(
+        decimal_total("amount").alias("total"), F.max(strict_timestamp("timestamp")).alias("latest"))
+    so_far = Window.partitionBy("customer_id").orderBy("seen")
+    running = totals.where(F.col("seen") < n).select(
+        "customer_id", "seen", F.sum("total").over(so_far).alias("total"), F.max("latest").over(so_far).alias("latest"),
+        F.lead("seen", 1, n).over(so_far).alias("until"))
+    active = members(on_dates(running, F.col("until")), {
+        HIGH_VALUE: F.col("total") > F.lit(settings.high_value_threshold).cast("decimal(20,2)"),
+        INACTIVE: utc_date("latest") < F.add_months("as_of", -settings.inactive_months),
+    })
+    versions = raw_customers.groupBy("customer_id", "credit_score", "join_date").agg(F.min("landed_at").alias("landed_at"))
+    versions = versions.select("customer_id", strict_date("join_date").alias("joined"), seen.alias("seen"),
+                               F.coalesce("credit_score", F.lit(0)).alias("score"))
+    known = members(on_dates(versions, F.lit(n)), {
+        NEW_USER: F.col("joined") >= F.add_months("as_of", -settings.new_user_months),
+        CREDIT_RISK: F.col("score") < settings.credit_risk_below,
+        LOYAL: F.col("joined") < F.date_sub("as_of", settings.loyal_days),
+    })
+    ordered = Window.partitionBy("customer_id", "segment_name").orderBy("i")
+    runs = active.union(known).distinct().withColumn("run", F.col("i") - F.row_number().over(ordered))
+    return runs.groupBy("customer_id", "segment_name", "run").agg(F.min("i").alias("a"), F.max("i").alias("b")).select(
+        "customer_id", "segment_name", F.get(dates, F.col("a")).alias("valid_from"),
+        F.get(dates, F.col("b") + 1).alias("valid_to"))

@@ -9,6 +9,8 @@ equals what the tables would hold after a full run over the same files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -453,6 +455,40 @@ def fraud_rule_precision(spark, source_dir, settings: Settings = DEFAULT) -> Dat
     )
 
 
+# Revenue, deliveries and changes over time ----------------------------------------
+
+def currency_normalized_revenue(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Branch and channel revenue in US dollars, at each day's exchange rate."""
+    return metrics.revenue_in_dollars(enriched(spark, source_dir, settings), raw.read_exchange_rates(spark, source_dir))
+
+
+def landing_file_reconciliation(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Repeated, dropped and joined transaction rows of each landing file."""
+    return quality.landing_reconciliation(
+        raw.read_raw(spark, source_dir, "transactions"),
+        silver_customers(spark, source_dir, settings), silver_branches(spark, source_dir, settings))
+
+
+def credit_band_migration(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Business by the customers' credit band at the transaction and their band now."""
+    return versions.credit_band_moves(
+        silver_transactions(spark, source_dir, settings), customer_version_history(spark, source_dir, settings))
+
+
+def segment_membership_history(spark, source_dir, settings: Settings = DEFAULT, as_of_dates=None) -> DataFrame:
+    """Segment memberships as validity intervals; by default on each month's first day since February 2023."""
+    months = range(2023 * 12 + 1, settings.as_of.year * 12 + settings.as_of.month)
+    return segments.membership_history(
+        raw.read_raw(spark, source_dir, "transactions"), raw.read_raw(spark, source_dir, "customers"),
+        as_of_dates or [dt.date(m // 12, m % 12 + 1, 1) for m in months], settings)
+
+
+def quarantine_bad_branches(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Raw branch rows without an id or with an unknown time zone, with reasons."""
+    bad, _ = quality.quarantine_branches(raw.read_raw(spark, source_dir, "branches"))
+    return bad
+
+
 # Learned ------------------------------------------------------------------------
 
 def fraud_model_scores(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:

@@ -579,7 +579,98 @@ SELECT count(*) AS count FROM (
          amount, currency, "timestamp", status FROM raw_transactions)"""
 
 
+CURRENCY_NORMALIZED_REVENUE = _with(ENRICHED_CTE + """,
+rates AS (
+  SELECT upper(trim(currency)) AS code, rate_date, usd_per_unit,
+         row_number() OVER (PARTITION BY upper(trim(currency)), rate_date ORDER BY published_at DESC, rate_id DESC) AS rn
+  FROM exchange_rates WHERE usd_per_unit > 0 AND NOT isnan(usd_per_unit) AND NOT isinf(usd_per_unit)
+),
+priced AS (
+  SELECT e.branch_id_trans, e.branch_name, e.channel, e.amount,
+         CASE WHEN upper(trim(e.currency)) = 'USD' THEN 1.0 ELSE r.usd_per_unit END AS rate
+  FROM enriched e ASOF LEFT JOIN (SELECT * FROM rates WHERE rn = 1) r
+    ON upper(trim(e.currency)) = r.code AND CAST(e."timestamp" AS DATE) >= r.rate_date
+  WHERE e.amount IS NOT NULL AND NOT isnan(e.amount)
+)""", """
+SELECT k.branch_id_trans, k.branch_name, k.channel, sum(p.amount * p.rate) AS revenue_usd,
+       count(p.rate) AS converted_rows, count(p.amount) - count(p.rate) AS unconverted_rows
+FROM (SELECT DISTINCT branch_id_trans, branch_name, channel FROM enriched) k
+LEFT JOIN priced p ON k.branch_id_trans IS NOT DISTINCT FROM p.branch_id_trans
+  AND k.branch_name IS NOT DISTINCT FROM p.branch_name AND k.channel IS NOT DISTINCT FROM p.channel
+GROUP BY k.branch_id_trans, k.branch_name, k.channel""")
+
+LANDING_FILE_RECONCILIATION = _with(SILVER_CUSTOMERS_CTE + "," + SILVER_BRANCHES_CTE + f""",
+delivered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type, amount, currency,
+                 "timestamp", status ORDER BY landed_at, source_file) AS rn
+  FROM raw_transactions
+),
+fates AS (
+  SELECT source_file, {_MONEY.format(c="amount")} AS amount,
+         CASE WHEN rn > 1 THEN 'repeated'
+              WHEN customer_id_trans IN (SELECT customer_id FROM silver_customers) IS TRUE
+                   AND branch_id_trans IN (SELECT branch_id FROM silver_branches) IS TRUE THEN 'joined'
+              ELSE 'dropped' END AS fate
+  FROM delivered
+)""", """
+SELECT source_file, count(*) AS delivered_rows, count(*) FILTER (fate = 'repeated') AS repeated_rows,
+       count(*) FILTER (fate = 'dropped') AS dropped_rows, count(*) FILTER (fate = 'joined') AS joined_rows,
+       CAST(sum(amount) FILTER (fate = 'joined') AS DOUBLE) AS joined_amount
+FROM fates GROUP BY source_file""")
+
+_BAND = ("CASE WHEN coalesce({c}, 0) < 300 THEN 'very poor' WHEN {c} < 600 THEN 'poor' WHEN {c} < 700 THEN 'fair' "
+         "WHEN {c} < 800 THEN 'good' ELSE 'excellent' END")
+CREDIT_BAND_MIGRATION = _with(SILVER_TRANSACTIONS_CTE + f""",
+history AS ({CUSTOMER_VERSION_HISTORY}),
+numbered AS (SELECT *, row_number() OVER () AS n FROM silver_transactions WHERE "timestamp" IS NOT NULL),
+placed AS (
+  SELECT t.n, t.customer_id_trans, t.amount,
+         coalesce(arg_max({_BAND.format(c="h.credit_score")}, h.version) FILTER (h.valid_from <= t."timestamp"), 'none') AS band_then,
+         max({_BAND.format(c="h.credit_score")}) FILTER (h.is_current) AS band_now
+  FROM numbered t JOIN history h ON t.customer_id_trans = h.customer_id
+  GROUP BY t.n, t.customer_id_trans, t.amount
+)""", f"""
+SELECT band_then, band_now, count(*) AS transactions, count(DISTINCT customer_id_trans) AS customers,
+       {_money_sum()} AS amount
+FROM placed GROUP BY band_then, band_now""")
+
+SEGMENT_MEMBERSHIP_HISTORY = f"""
+WITH days AS (
+  SELECT CAST(x AS DATE) AS d FROM generate_series(DATE '2023-02-01', DATE '2026-07-01', INTERVAL 1 MONTH) t(x)
+),
+tx AS (
+  SELECT customer_id_trans AS customer_id, {_MONEY.format(c="amount")} AS amount,
+         {_TS.format(c='"timestamp"')} AS ts, CAST(min(landed_at) AS DATE) AS landed
+  FROM raw_transactions
+  GROUP BY transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type, amount, currency, "timestamp", status
+),
+activity AS (
+  SELECT d, customer_id, sum(amount) AS total, max(ts) AS latest FROM days JOIN tx ON landed < d GROUP BY d, customer_id
+),
+people AS (
+  SELECT d, customer_id, coalesce(credit_score, 0) AS score, {_DATE.format(c="join_date")} AS joined
+  FROM days JOIN raw_customers ON CAST(landed_at AS DATE) < d
+),
+members AS (
+  SELECT d, customer_id, 'High_Value' AS segment_name FROM activity WHERE total > 10000
+  UNION SELECT d, customer_id, 'Inactive' FROM activity WHERE latest < d - INTERVAL 3 MONTH
+  UNION SELECT d, customer_id, 'New_User' FROM people WHERE joined >= d - INTERVAL 1 MONTH
+  UNION SELECT d, customer_id, 'Credit_Risk' FROM people WHERE score < 600
+  UNION SELECT d, customer_id, 'Loyal' FROM people WHERE joined < d - INTERVAL 1825 DAY
+),
+runs AS (
+  SELECT *, 12 * year(d) + month(d) - row_number() OVER (PARTITION BY customer_id, segment_name ORDER BY d) AS run
+  FROM members
+)
+SELECT customer_id, segment_name, min(d) AS valid_from,
+       CASE WHEN max(d) < DATE '2026-07-01' THEN CAST(max(d) + INTERVAL 1 MONTH AS DATE) END AS valid_to
+FROM runs GROUP BY customer_id, segment_name, run"""
+
 BY_JOB = {
+    "landing_file_reconciliation": LANDING_FILE_RECONCILIATION,
+    "credit_band_migration": CREDIT_BAND_MIGRATION,
+    "segment_membership_history": SEGMENT_MEMBERSHIP_HISTORY,
     "customer_burst_sessions": CUSTOMER_BURST_SESSIONS,
     "refine_transactions_silver": REFINE_TRANSACTIONS_SILVER,
     "refine_customers_silver": REFINE_CUSTOMERS_SILVER,

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, Settings
-from ledgerloom.operators import cleanse, enrich, fraud, metrics, segments
+from ledgerloom.operators import cleanse, enrich, fraud, metrics, quality, segments
+from ledgerloom.schemas import BUSINESS_COLUMNS
 from ledgerloom.sources.tables import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, LayerStore
 from ledgerloom.streaming import jobs
 
@@ -48,17 +49,31 @@ def load_silver(store: LayerStore, settings: Settings = DEFAULT) -> None:
     jobs.refine_branches(store, settings)
 
 
-def load_gold(store: LayerStore, watchlist: DataFrame, settings: Settings = DEFAULT) -> None:
-    """Rebuild the four gold tables from silver snapshots, as one set."""
+def load_gold(store: LayerStore, watchlist: DataFrame, settings: Settings = DEFAULT,
+              tables: list[str] = GOLD_TABLES) -> None:
+    """Rebuild gold tables from silver snapshots and replace them as one set.
+
+    The enriched table is written once; flags and metrics read it back.  With
+    ``tables`` only those are replaced, and flags or metrics alone are built
+    from the current enriched table.
+    """
+    enriched_table, segment_table, flag_table, metric_table = GOLD_TABLES
+    built = {table: store.fresh_location("gold", table) for table in tables}
     tx = store.read("silver", SILVER_TABLES["transactions"])
     customers = store.read("silver", SILVER_TABLES["customers"])
     branches = store.read("silver", SILVER_TABLES["branches"])
-    store.overwrite(enrich.enrich_transactions(tx, customers, branches, settings),
-                    "gold", "gold_joined_transactions_customers_branches")
-    enriched = store.read("gold", "gold_joined_transactions_customers_branches")
-    store.overwrite(segments.customer_segments(tx, customers, settings), "gold", "gold_customer_segments")
-    store.overwrite(fraud.fraud_flags(enriched, watchlist, settings), "gold", "gold_fraud_flags")
-    store.overwrite(metrics.comprehensive_metrics(enriched, settings), "gold", "gold_comprehensive_aggregated")
+    if enriched_table in built:
+        enrich.enrich_transactions(tx, customers, branches, settings).write.parquet(built[enriched_table][0])
+    if segment_table in built:
+        segments.customer_segments(tx, customers, settings).write.parquet(built[segment_table][0])
+    if flag_table in built or metric_table in built:
+        path = built[enriched_table][0] if enriched_table in built else store.table_path("gold", enriched_table)
+        enriched = store.spark.read.parquet(path)
+        if flag_table in built:
+            fraud.fraud_flags(enriched, watchlist, settings).write.parquet(built[flag_table][0])
+        if metric_table in built:
+            metrics.comprehensive_metrics(enriched, settings).write.parquet(built[metric_table][0])
+    store.point_to("gold", built)
 
 
 def refresh_all_layers(store: LayerStore, watchlist: DataFrame, settings: Settings = DEFAULT,
@@ -96,8 +111,7 @@ def rebuild_silver(store: LayerStore, settings: Settings = DEFAULT) -> None:
     cleanse.refine_branches(store.read("bronze", BRONZE_TABLES["branches"]), settings).write.mode(
         "overwrite").parquet(path)
     built[table] = (path, ckpt)
-    for table, (path, ckpt) in built.items():
-        store.point_to("silver", table, path, ckpt)
+    store.point_to("silver", built)
 
 
 def export_partitioned(flags: DataFrame, path: str, partition: str = "flag_id") -> DataFrame:
@@ -115,16 +129,23 @@ def read_partition(spark, path: str, value: str, partition: str = "flag_id") ->
     return spark.read.parquet(path).where(F.col(partition) == value)
 
 
-def quarantine_split(store: LayerStore, rows: DataFrame, entity: str) -> DataFrame:
-    """Write the rows of ``entity`` that fail its checks, with every reason,
-    to ``bronze.quarantine_<entity>`` (replacing earlier content), and return
-    the rows that pass, for the caller to load on."""
-    from ledgerloom.operators import quality
+QUARANTINE = {
+    "customers": quality.quarantine_customers,
+    "transactions": quality.quarantine_transactions,
+    "branches": quality.quarantine_branches,
+}
+
 
-    split = quality.quarantine_transactions if entity == "transactions" else quality.quarantine_customers
-    bad, good = split(rows)
+def load_with_quarantine(store: LayerStore, rows: DataFrame, entity: str, settings: Settings = DEFAULT) -> None:
+    """Load raw rows into the bronze table of ``entity``, but for those that fail its checks.
+
+    These go to ``bronze.quarantine_<entity>``, with every reason.  Both tables
+    are replaced, so this is for roots that load ``entity`` in batch.
+    """
+    bad, good = QUARANTINE[entity](rows)
     store.overwrite(bad, "bronze", f"quarantine_{entity}")
-    return good
+    stamped = cleanse.stamp_ingest_time(good.select(*BUSINESS_COLUMNS[entity]), settings.ingest_ts)
+    store.overwrite(stamped, "bronze", BRONZE_TABLES[entity])
 
 
 def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, table: str,

@@ -2,7 +2,7 @@
 
 A landing export holds one dataset per entity (``raw_customers``,
 ``raw_transactions``, ``raw_branches``) plus lookup tables
-(``watchlist``, ``fraud_reviews``).  Each raw row carries the business
+(``watchlist``, ``fraud_reviews``, ``exchange_rates``).  Each raw row carries the business
 columns of its landing file plus ``source_file`` and ``landed_at``.
 """
 
@@ -38,5 +38,9 @@ def read_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_dataset(spark, source_dir, "watchlist")
 
 
+def read_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_dataset(spark, source_dir, "exchange_rates")
+
+
 def read_fraud_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_dataset(spark, source_dir, "fraud_reviews")

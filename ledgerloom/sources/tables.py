@@ -5,22 +5,28 @@
     root/landing/<entity>/...          landing files
     root/tables/<layer>/<table>/       Parquet tables
     root/checkpoints/<layer>/<table>/  streaming progress, keyed by layer
-    root/pointers/<layer>/<table>/     current location after a rebuild
+    root/pointers/<layer>/             current locations after a rebuild
 
 Each table has exactly one kind of writer: a streaming append (its
 ``_spark_metadata`` log is then authoritative) or a batch overwrite.  Tables
 are also registered in the session catalog as ``<layer>.<table>`` with an
-explicit location, so a new session re-attaches existing files.
+explicit location, so a new session re-attaches existing files.  Roots that
+share a catalog need different prefixes, which go before the layer's name.
+
+Tables that belong together are replaced as a set: each is written to a new
+folder, and one record then makes all of them current.  The old folders stay.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -63,6 +69,7 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
 class LayerStore:
     spark: SparkSession
     root: str
+    catalog_prefix: str = ""
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -72,23 +79,26 @@ class LayerStore:
     def landing_path(self, entity: str) -> str:
         return f"{self.root}/landing/{entity}"
 
-    def _pointer(self, layer: str, table: str) -> str:
-        return f"{self.root}/pointers/{layer}/{table}"
+    def table_name(self, layer: str, table: str) -> str:
+        """The table's name in the catalog."""
+        return f"{self.catalog_prefix}{layer}.{table}"
 
     def _current(self, layer: str, table: str) -> tuple[str, str] | None:
-        """(table path, checkpoint path) recorded by a rebuild, if any."""
-        key = (layer, table)
-        if key not in self._pointers:
-            self._pointers[key] = self._read_pointer(layer, table)
-        return self._pointers[key]
-
-    def _read_pointer(self, layer: str, table: str) -> tuple[str, str] | None:
-        records = read_if_present(lambda: self.spark.read.json(self._pointer(layer, table)))
-        rows = records.collect() if records is not None else []
-        if not rows:
-            return None
-        latest = max(rows, key=lambda r: r["written"])
-        return latest["table"], latest["checkpoint"]
+        """(table path, checkpoint path) recorded by a rebuild, if any.
+
+        A store reads a layer's records once, so it keeps to one set of tables
+        while another store replaces them.
+        """
+        if layer not in self._pointers:
+            self._pointers[layer] = self._read_pointers(layer)
+        return self._pointers[layer].get(table)
+
+    def _read_pointers(self, layer: str) -> dict[str, tuple[str, str]]:
+        records = read_if_present(lambda: self.spark.read.json(f"{self.root}/pointers/{layer}"))
+        if records is None:
+            return {}
+        latest = records.groupBy("name").agg(F.max_by(F.struct("location", "checkpoint"), "written").alias("now"))
+        return {r["name"]: tuple(r["now"]) for r in latest.collect()}
 
     def table_path(self, layer: str, table: str) -> str:
         current = self._current(layer, table)
@@ -104,34 +114,36 @@ class LayerStore:
         return (f"{self.root}/tables/{layer}/{table}__{tag}",
                 f"{self.root}/checkpoints/{layer}/{table}__{tag}")
 
-    def point_to(self, layer: str, table: str, table_path: str, checkpoint: str) -> None:
-        """Make a rebuilt table current: one small record appended to the
-        table's pointer folder, then the catalog entry is moved."""
-        import time
-
-        record = self.spark.createDataFrame(
-            [(table_path, checkpoint, int(time.time() * 1_000_000))], "table string, checkpoint string, written long"
-        )
-        record.coalesce(1).write.mode("append").json(self._pointer(layer, table))
-        self._pointers[(layer, table)] = (table_path, checkpoint)
-        self._register(layer, table, table_path, None)
+    def point_to(self, layer: str, built: dict[str, tuple[str, str]]) -> None:
+        """Make rebuilt tables current together: ``built`` has the table and
+        checkpoint folder by table name.  All records are one file, so readers
+        see either every new table or none; the catalog entries follow."""
+        self._current(layer, "")
+        written = time.time_ns()
+        records = self.spark.createDataFrame([(name, *places, written) for name, places in built.items()],
+                                             "name string, location string, checkpoint string, written long")
+        records.coalesce(1).write.mode("append").json(f"{self.root}/pointers/{layer}")
+        self._pointers[layer].update(built)
+        for name, (path, _) in built.items():
+            self._register(layer, name, path, self.spark.read.parquet(path).schema)
 
     # Catalog ----------------------------------------------------------------
     def create_layers(self) -> None:
         for layer in LAYERS:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{self.root}/tables/{layer}'")
-
-    def _register(self, layer: str, table: str, path: str, schema: StructType | None) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{self.root}/tables/{layer}'")
-        exists = self.spark.catalog.tableExists(f"{layer}.{table}")
-        if exists:
-            self.spark.sql(f"ALTER TABLE {layer}.{table} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {layer}.{table}")
-        elif schema is not None:
+            self._create_layer(layer)
+
+    def _create_layer(self, layer: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_prefix}{layer} LOCATION '{self.root}/tables/{layer}'")
+
+    def _register(self, layer: str, table: str, path: str, schema: StructType) -> None:
+        self._create_layer(layer)
+        name = self.table_name(layer, table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+        else:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({ddl}) USING parquet LOCATION '{path}'"
-            )
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
 
     def create_table(self, layer: str, table: str, schema: StructType) -> None:
         self._register(layer, table, self.table_path(layer, table), schema)
@@ -175,6 +187,7 @@ class LayerStore:
                       query_name: str | None = None) -> StreamingQuery:
         """Start a checkpointed streaming append into a table."""
         path = self.table_path(layer, table)
+        self._register(layer, table, path, df.schema)
         writer = (
             df.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", self.checkpoint_path(layer, table))

@@ -22,7 +22,7 @@ from ledgerloom.functions.money import exact_amount
 from ledgerloom.operators import cleanse, enrich, fraud, quality
 from ledgerloom.schemas import TRANSACTION_COLUMNS
 from ledgerloom.sources.landing import read_landing, stream_landing
-from ledgerloom.sources.tables import BRONZE_TABLES, SILVER_TABLES, LayerStore, read_if_present
+from ledgerloom.sources.tables import BRONZE_TABLES, SILVER_TABLES, LayerStore
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -240,11 +240,6 @@ def customer_upsert_stream(store: LayerStore, raw_stream: DataFrame, settings: S
     )
 
 
-def _row_key(columns: list[str]):
-    """Stable identity of a silver row (its nine business values)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 # Days per state partition of the velocity stream: coarse enough to keep
 # files few, fine enough that a micro-batch reads little beyond its days.
 SPAN_DAYS = 16
@@ -255,13 +250,10 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
     """Trailing-window velocity flags on the transaction stream, late rows included.
 
     A late row can raise the trailing count of rows up to one window after
-    it, so each micro-batch (1) stores its rows, partitioned by spans of UTC days,
-    (2) recomputes trailing counts only for the days its rows can affect,
-    reading those days plus one day of context, and (3) emits flags for
-    rows that now exceed the threshold and were not flagged before.  Each
-    step overwrites only this epoch's partitions, so a replayed micro-batch
-    changes nothing, and the final flags equal a batch run over all rows
-    regardless of arrival order.
+    it.  So each micro-batch stores its rows by spans of days, and works out the
+    flags of every span anew that its rows can affect.  A replayed micro-batch
+    changes nothing, and the final flags equal a batch run over all rows,
+    whatever the order of arrival.
     """
     spark = store.spark
     rows_path = f"{store.root}/state/{table}/rows"
@@ -273,37 +265,31 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
     def process(batch: DataFrame, epoch_id: int) -> None:
         keyed = batch.select(
             "customer_id_trans", "timestamp", "transaction_id",
-            _row_key(TRANSACTION_COLUMNS).alias("row_key"),
             F.floor(F.unix_seconds("timestamp") / 86400).cast("long").alias("day"),
             F.lit(epoch_id).alias("epoch"),
         ).withColumn("span", F.floor(F.col("day") / SPAN_DAYS).cast("long"))
         (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("span", "epoch").parquet(rows_path))
-        # Days whose counts this batch can change: its own days and the
-        # days one window after them.  A handful of values per batch.
-        touched = sorted({r["day"] + k for r in keyed.select("day").distinct().collect()
-                          for k in range(window_days + 1)})
-        if not touched:
+        days = [r["day"] for r in keyed.select("day").distinct().collect()]
+        if not days:
             return
-        context = sorted({d - k for d in touched for k in range(window_days + 1)})
-        spans = sorted({d // SPAN_DAYS for d in context})
-        rows = spark.read.parquet(rows_path).where(F.col("span").isin(spans) & F.col("day").isin(context))
+        touched = sorted({(day + k) // SPAN_DAYS for day in days for k in range(window_days + 1)})
+        context = sorted({span - k for span in touched for k in range(-(-window_days // SPAN_DAYS) + 1)})
+        rows = spark.read.parquet(rows_path).where(F.col("span").isin(context))
         counts = fraud.trailing_counts(rows, "customer_id_trans", "timestamp",
                                        settings.velocity_window_seconds)
         busy = counts.where(F.col("window_count") > settings.velocity_threshold)
-        candidates = rows.where(F.col("day").isin(touched)).join(
+        flagged = rows.where(F.col("span").isin(touched)).join(
             busy.select("customer_id_trans", "timestamp"), ["customer_id_trans", "timestamp"], "left_semi")
-        earlier = read_if_present(lambda: spark.read.parquet(flags_path))
-        fresh = candidates if earlier is None else candidates.join(
-            earlier.where(F.col("epoch") < epoch_id).select("row_key"), "row_key", "left_anti")
-        flags = fresh.select(
+        flags = flagged.select(
             F.lit(fraud.VELOCITY[0]).alias("flag_id"), "transaction_id",
             F.lit(fraud.VELOCITY[1]).alias("flag_type"),
             F.lit(float(fraud.VELOCITY[2])).alias("confidence_score"),
-            F.lit(settings.run_ts).alias("timestamp"), "row_key", F.lit(epoch_id).alias("epoch"),
-        ).dropDuplicates(["row_key"])
+            F.lit(settings.run_ts).alias("timestamp"), "span",
+        )
+        # More rows only add flags, so a span that had some never ends up without.
         (flags.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(flags_path))
+         .partitionBy("span").parquet(flags_path))
 
     return (
         source.writeStream.option("checkpointLocation", store.checkpoint_path("gold", table))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_VIEWS = ["raw_customers", "raw_transactions", "raw_branches", "watchlist", "fraud_reviews"]
+RAW_VIEWS = ["raw_customers", "raw_transactions", "raw_branches", "watchlist", "fraud_reviews", "exchange_rates"]
 
 
 def _norm(value):

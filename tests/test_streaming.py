@@ -103,6 +103,8 @@ def test_velocity_stream_counts_late_rows(spark, scratch):
         [line(i, 600 + 30 * i) for i in range(4)] + [line(50, 100, "C2")],
         [line(10 + i, 500 + 20 * i) for i in range(3)],
         [line(20 + i, 900 + 60 * i) for i in range(3)] + [line(30, 3000)],
+        # Delivered again with the channel spelled differently: a row of its own.
+        [line(20, 900).replace("ATM", "atm")],
     ]
     store = LayerStore(spark, root)
     store.create_layers_and_tables()
