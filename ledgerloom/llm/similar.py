@@ -51,7 +51,8 @@ def similar_groups(items: DataFrame, similar: Callable[[Column, Column], Column]
     """
     with Scratch(items.sparkSession) as scratch:
         pairs = scratch.table(candidate_pairs(items, scratch))
-        named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Written first: once its size is known, a short list spares the symbols a shuffle.
+        named = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         symbols = scratch.table(items.select("id", "symbols").join(named, "id").dropDuplicates(["id"]))
         left, right = (symbols.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
         accepted = pairs.join(left, "a").join(right, "b").where(similar(F.col("s_a"), F.col("s_b"))).select("a", "b")
