@@ -5,8 +5,8 @@ occurrence number, and each of several random orders picks the three smallest.
 These three runs, in the order in which the text has them, make one key.  Texts
 agree on a key more often the fewer edits lie between them, and moved passages
 count as edits.  Candidates are verified by aligning their sequences of
-five-word runs in a band: similarity is the number of aligned runs over the
-number of all different ones.
+five-word runs: similarity is the number of aligned runs over the number of all
+different ones.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.similar import similar_groups, within_distance
+from ledgerloom.llm.similar import similar_groups, with_aligned
 from ledgerloom.llm.texts import as_symbols, map_texts, mixed, runs_of, word_hasher
 from ledgerloom.scratch import Scratch
 
@@ -84,15 +84,15 @@ def near_duplicate_groups(docs: DataFrame, least_similarity: float = 0.8) -> Dat
     other than doc_id and text are ignored.
     """
 
-    def most(n, m):
-        # With d edits, max - d runs are aligned, and min + d different ones exist.
-        return (F.greatest(n, m) - least_similarity * F.least(n, m)) / (1 + least_similarity) + 1e-9
+    def least(n, m):
+        # With a runs aligned, n + m - a different ones exist.
+        return least_similarity * (n + m) / (1 + least_similarity) - 1e-9
 
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.table(_sketches(docs))
         copies = scratch.table(sketches.groupBy("digest").agg(F.min("doc_id").alias("id")))
         originals = sketches.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        groups = similar_groups(originals.select(F.col("doc_id").alias("id"), "keys", "symbols"), within_distance(most))
+        groups = similar_groups(originals.select(F.col("doc_id").alias("id"), "keys", "symbols"), with_aligned(least))
         named = copies.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group_id"))
         return scratch.result(sketches.select("doc_id", "digest").join(named, "digest").groupBy("doc_id").agg(
             F.min("group_id").alias("group_id")).withColumn("kept", F.col("doc_id") == F.col("group_id")))

@@ -10,8 +10,10 @@ every pair.  Accepted pairs are joined into connected groups.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,43 @@ def within_distance(most: Callable[[Column, Column], Column]) -> Callable[[Colum
     return condition
 
 
+def aligned(s: str, t: str) -> int:
+    """The most symbols of ``s`` that ``t`` has in the same order.
+
+    One number holds a bit for every symbol of ``s``, and each symbol of ``t``
+    updates all of them at once.  The bits of rare symbols are set when needed,
+    so that memory does not grow with the square of the length.
+    """
+    places, often = defaultdict(list), {}
+    for i, symbol in enumerate(s):
+        places[symbol].append(i)
+    for symbol, own in places.items():
+        if len(own) > 32:
+            often[symbol] = sum(1 << i for i in own)
+    row = full = (1 << len(s)) - 1
+    for symbol in t:
+        if symbol in places:
+            met = row & (often.get(symbol) or sum(1 << i for i in places[symbol]))
+            row = (row + met | row - met) & full
+    return len(s) - row.bit_count()
+
+
+def with_aligned(least: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+    """A condition on two symbol strings: at least ``least(length, length)`` of
+    their symbols can be aligned."""
+
+    @F.arrow_udf("boolean")
+    def enough(s: pa.Array, t: pa.Array, needed: pa.Array) -> pa.Array:
+        return pa.array([(Counter(a) & Counter(b)).total() >= n and aligned(a, b) >= n
+                         for a, b, n in zip(s.to_pylist(), t.to_pylist(), needed.to_pylist())], pa.bool_())
+
+    def condition(s: Column, t: Column) -> Column:
+        needed = least(F.length(s), F.length(t))
+        return (F.least(F.length(s), F.length(t)) >= needed) & enough(s, t, needed)
+
+    return condition
+
+
 def similar_groups(items: DataFrame, similar: Callable[[Column, Column], Column]) -> DataFrame:
     """(id, component) of the items that are similar to another one.
 
