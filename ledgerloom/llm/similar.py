@@ -1,11 +1,12 @@
-"""Groups of similar sequences, from shared keys, without comparing all pairs.
+"""Groups of similar sequences, from shared keys.
 
-Items that share a key are candidates.  A key's holders are compared with two
-of them only: the one whose keys are the most widely shared, which is the
+Items that share a key are candidates.  First a key's holders are compared with
+two of them: the one whose keys are the most widely shared, which is the
 original where a group consists of its edited copies, and the one whose keys
-are the least shared.  So the number of comparisons grows with the number of
-items, however large a group is, and keys with two or three holders still get
-every pair.  Accepted pairs are joined into connected groups.
+are the least shared.  Accepted pairs are joined into connected groups.  Then
+the other holders of a key are compared with each other, but only those that
+are still in different groups.  So every two similar items that share a key end
+up in one group, and a large group costs no more comparisons than it has items.
 """
 
 from __future__ import annotations
@@ -21,18 +22,41 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.scratch import Scratch
 
 
-def candidate_pairs(items: DataFrame, scratch: Scratch) -> DataFrame:
-    """Distinct (a, b), a below b, of ids to compare; ``items`` has (id, keys)."""
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def shared_keys(items: DataFrame, scratch: Scratch) -> DataFrame:
+    """(key, id, most, least): the holders of each shared key, and the two that
+    all others are compared with; ``items`` has (id, keys)."""
     keys = items.select("id", F.explode("keys").alias("key")).distinct()
     shared = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     held = scratch.table(keys.join(shared, "key"))
     fame = held.groupBy("id").agg(F.sum("holders").alias("fame"))
     held = scratch.table(held.join(fame, "id").select("key", F.struct("fame", "id").alias("who")))
     ends = held.groupBy("key").agg(F.max("who").alias("most"), F.min("who").alias("least"))
-    both = held.join(ends, "key").select(F.col("who.id").alias("id"),
-                                         F.explode(F.array("most.id", "least.id")).alias("other"))
-    return both.where("id != other").select(F.least("id", "other").alias("a"),
-                                            F.greatest("id", "other").alias("b")).distinct()
+    return scratch.table(held.join(ends, "key").select("key", "who.id", F.col("most.id").alias("most"),
+                                                       F.col("least.id").alias("least")))
+
+
+def first_pairs(held: DataFrame) -> DataFrame:
+    """Distinct (a, b), a below b: each holder of a key with the two chosen ones."""
+    both = held.select("id", F.explode(F.array("most", "least")).alias("other"))
+    return _ordered(both.where("id != other"), "id", "other")
+
+
+def remaining_pairs(held: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """Distinct (a, b), a below b, that share a key, are not among its first pairs
+    and are in different groups; ``groups`` has (id, component)."""
+    others = held.where("id != most and id != least").select("key", "id")
+    others = others.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    others = scratch.table(others)
+    parts = others.select("key", "group").distinct()
+    # Groups meet before their members do, so that no two members of one group are ever paired.
+    meeting = parts.join(parts.select("key", F.col("group").alias("next")), "key").where("group < next")
+    left = others.select("key", "group", F.col("id").alias("one"))
+    right = others.select("key", F.col("group").alias("next"), F.col("id").alias("other"))
+    return _ordered(meeting.join(left, ["key", "group"]).join(right, ["key", "next"]), "one", "other")
 
 
 def within_distance(most: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
@@ -89,10 +113,17 @@ def similar_groups(items: DataFrame, similar: Callable[[Column, Column], Column]
     ``items`` has (id, keys, symbols); rows with equal ids are equal.
     """
     with Scratch(items.sparkSession) as scratch:
-        pairs = scratch.table(candidate_pairs(items, scratch))
-        # Written first: once its size is known, a short list spares the symbols a shuffle.
-        named = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        symbols = scratch.table(items.select("id", "symbols").join(named, "id").dropDuplicates(["id"]))
-        left, right = (symbols.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
-        accepted = pairs.join(left, "a").join(right, "b").where(similar(F.col("s_a"), F.col("s_b"))).select("a", "b")
-        return connected_components(accepted)
+
+        def accepted(pairs: DataFrame) -> DataFrame:
+            pairs = scratch.table(pairs)
+            # Written first: once its size is known, a short list spares the symbols a shuffle.
+            named = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+            symbols = scratch.table(items.select("id", "symbols").join(named, "id").dropDuplicates(["id"]))
+            left, right = (symbols.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
+            return scratch.table(pairs.join(left, "a").join(right, "b").where(
+                similar(F.col("s_a"), F.col("s_b"))).select("a", "b"))
+
+        held = shared_keys(items, scratch)
+        first = accepted(first_pairs(held))
+        rest = accepted(remaining_pairs(held, connected_components(first), scratch))
+        return connected_components(first.union(rest))
