@@ -24,18 +24,24 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = (r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # Character classes: name, pattern of a run, window length, least entropy in bits a character.
+# Of random letters and digits, 99.4% of tokens of 20 characters reach 3.6 bits, and more of longer ones.
 CLASSES = (
     ("hex", r"[0-9A-Fa-f]+", 20, 3.2),
-    ("base64", r"[A-Za-z0-9+/=]+", 24, 4.1),
-    ("urlsafe", r"[A-Za-z0-9_-]+", 24, 4.1),
+    ("base64", r"[A-Za-z0-9+/=]+", 20, 3.6),
+    ("urlsafe", r"[A-Za-z0-9_-]+", 20, 3.6),
 )
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
-# Random by nature but no secrets: UUIDs, labelled checksums, alphabets, documentation samples.
+# Words of two or more letters, and single letters and short numbers between separators: names,
+# paths and page titles.  About 1 in 1,000 random tokens of 20 letters and digits looks like this.
+WORDS = (r"[-_/+=]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+"
+         r"|(?<![A-Za-z0-9])(?:[0-9]{1,4}+|[A-Za-z])(?![A-Za-z0-9]))[-_/+=]*+)+")
+# No secrets, though they look random: UUIDs, labelled checksums, alphabets, documentation samples, words.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(?i:(sha|md|crc)-?[0-9]+[-_=].*)",
     r"(?i:.*abcdefghij.*)",
     r"(?i:.*example.*)",
+    WORDS,
 )
 
 
@@ -83,7 +89,7 @@ def secret_finder(allowed: tuple[str, ...] = ALLOWED):
         known = sorted((s, e) for s, _, e in found)
         more: set[tuple[int, int]] = set()
         for m in candidate.finditer(text):
-            if any(p.fullmatch(m[0]) for p in allow) or not re.search("[0-9]", m[0]):
+            if any(p.fullmatch(m[0]) for p in allow):
                 continue
             for run, window, least in classes:
                 for r in run.finditer(m[0]):
