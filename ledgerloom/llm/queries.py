@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import (bpe, decontaminate, lines, near_duplicates, passages, quality, secrets, token_counts,
-                            toxicity, urls)
+from ledgerloom.llm import (bpe, decontaminate, lines, main_text, near_duplicates, passages, quality, secrets,
+                            token_counts, toxicity, urls)
 
 TOXIC_FROM = 0.7
 
@@ -98,3 +98,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     cut = passages.cut_repeated_passages(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_text(read(spark, folder, "pages"))
