@@ -139,23 +139,28 @@ def shared_lines(own: list[int], other: list[int]) -> list[int]:
 
 
 def _lines(pages: DataFrame) -> DataFrame:
-    """(page_id, url, lines, marked): the lines of the marked article, or all of a page that marks none."""
-    fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("lines", pa.list_(pa.string())), ("marked", pa.bool_())])
+    """(row_id, page_id, url, lines, marked): the lines of the marked article, or all of a page that marks none.
+
+    Equal rows have the same row_id.
+    """
+    fields = pa.schema([("row_id", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()),
+                        ("lines", pa.list_(pa.string())), ("marked", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found, marked = [], []
-                for page in part.column(2).to_pylist():
+                for page in part.column(3).to_pylist():
                     lines, marks = text_lines(page or "")
                     marked.append(any(marks))
                     found.append([x for x, m in zip(lines, marks) if m] if marked[-1] else lines)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, fields[2].type),
-                                                  pa.array(marked)], schema=fields)
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(found, fields[3].type), pa.array(marked)],
+                                                 schema=fields)
 
-    lines = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return lines.mapInArrow(run, "page_id long, url string, lines array<string>, marked boolean")
+    rows = pages.select(F.xxhash64("page_id", "url", "html"), F.col("page_id").cast("long"), F.col("url").cast("string"),
+                        F.col("html").cast("string"))
+    return rows.mapInArrow(run, "row_id long, page_id long, url string, lines array<string>, marked boolean")
 
 
 def _shared_start(one: Column, other: Column) -> Column:
@@ -198,26 +203,28 @@ def main_text(pages: DataFrame) -> DataFrame:
     Lines are joined by an empty line, in page order.  Pages that mark an
     article give all of it, also lines that other pages have.  On the others,
     lines go that the page with the nearest path on the same host has in the
-    same order.  Pages without a host are not compared.  NULL and empty pages
-    give an empty text; rows with the same page_id are pages of their own;
-    other columns are ignored.
+    same order; a page without any line of its own is a copy and stays whole.
+    Pages without a host are not compared.  NULL and empty pages give an empty
+    text; repeated rows give repeated results; other columns are ignored.
     """
     @F.arrow_udf("array<int>")
     def shared(own: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array([shared_lines(a, b) for a, b in zip(own.to_pylist(), other.to_pylist())], pa.list_(pa.int32()))
 
+    # Pages are read twice, so that only what is deleted has to be stored, not their texts.
+    lines = _lines(pages)
     with Scratch(pages.sparkSession) as scratch:
-        lines = scratch.table(_lines(pages).withColumn("row_id", F.monotonically_increasing_id()))
         host, path = address_parts(F.col("url"))
         unmarked = scratch.table(lines.where("not marked and size(lines) > 0").select(
             "row_id", host.alias("host"), path.alias("path"),
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")))
-        near = nearest_pages(unmarked.where("host != ''").select("row_id", "host", "path"), scratch)
-        other = unmarked.select(F.col("row_id").alias("near_id"), F.col("hashes").alias("near_hashes"))
-        gone = scratch.table(near.join(unmarked.select("row_id", "hashes"), "row_id").join(other, "near_id").select(
-            "row_id", shared("hashes", "near_hashes").alias("gone")).where("size(gone) > 0"))
-        kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
-            F.filter("lines", lambda line, i: ~F.array_contains("gone", i)))
-        text = F.array_join(kept, "\n\n")
-        return scratch.result(lines.join(gone, "row_id", "left").select("page_id", "url", text.alias("text")).withColumn(
-            "n_chars", F.length("text").cast("long")))
+            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")).where("host != ''").dropDuplicates(["row_id"]))
+        near = nearest_pages(unmarked.select("row_id", "host", "path"), scratch)
+        own = unmarked.select("row_id", "hashes")
+        other = own.select(F.col("row_id").alias("near_id"), F.col("hashes").alias("near_hashes"))
+        gone = scratch.result(near.join(own, "row_id").join(other, "near_id").select(
+            "row_id", F.size("hashes").alias("n"), shared("hashes", "near_hashes").alias("gone")).where(
+            "size(gone) > 0 and size(gone) < n").drop("n"))
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
+        F.filter("lines", lambda line, i: ~F.array_contains("gone", i)))
+    return lines.join(gone, "row_id", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -47,13 +47,16 @@ def test_lines_of_the_nearest_page_go(spark):
 
     rows = [(1, "http://A.example/news/1?x=1", page("Storm", "Rain")), (2, "http://a.example/news/2", page("Sun", "Rain falls")),
             (3, "http://a.example/shop/1", "<div>Prices</div><p>Shoes"), (4, "http://b.example/news/1", page("Storm")),
-            (5, None, page("No address")), (6, "http://a.example/news/3", "<article>Home</article>" + page("x"))]
+            (5, None, page("No address")), (6, "http://a.example/news/3", "<article>Home</article>" + page("x")),
+            (7, "http://c.example/a?x=1", page("Twice")), (8, "http://c.example/a?x=2", page("Twice"))]
     found = texts(spark, rows)
     assert found[1] == "Storm\n\nRain" and found[2] == "Sun\n\nRain falls"
     assert found[3] == "Shoes"
     assert found[4] == "Home\n\nPrices\n\nStorm\n\nTerms of use"  # the only page of its host
     assert found[5] == "Home\n\nPrices\n\nNo address\n\nTerms of use"
     assert found[6] == "Home"  # an article is kept whole
+    assert found[7] == found[8] == "Home\n\nPrices\n\nTwice\n\nTerms of use"  # copies of each other
+    assert texts(spark, rows + rows) == found  # a repeated row is no other page
 
 
 def test_neighbours_do_not_depend_on_the_ranges(spark):
