@@ -171,7 +171,6 @@ def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, tabl
     touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
-    path = store.table_path(layer, table)
     merged_input = rows.drop("bucket")
     if store.exists(layer, table):
         current = store.read(layer, table).where(F.col("bucket").isin(touched)).drop("bucket")
@@ -180,5 +179,4 @@ def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, tabl
     staging = f"{store.root}/state/{layer}/{table}/staging-{uuid.uuid4().hex}"
     # One file per small bucket; large buckets are split over several tasks.
     merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staging)
-    (store.spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    store.replace_partitions(store.spark.read.parquet(staging), layer, table, ["bucket"])

@@ -135,7 +135,7 @@ class LayerStore:
     def _create_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_prefix}{layer} LOCATION '{self.root}/tables/{layer}'")
 
-    def _register(self, layer: str, table: str, path: str, schema: StructType) -> None:
+    def _register(self, layer: str, table: str, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         self._create_layer(layer)
         name = self.table_name(layer, table)
         if self.spark.catalog.tableExists(name):
@@ -143,7 +143,10 @@ class LayerStore:
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
+            parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet {parts}LOCATION '{path}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def create_table(self, layer: str, table: str, schema: StructType) -> None:
         self._register(layer, table, self.table_path(layer, table), schema)
@@ -181,7 +184,13 @@ class LayerStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._register(layer, table, path, df.schema)
+        self._register(layer, table, path, df.schema, partition_by)
+
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
+        """Replace those partitions of a batch table that ``df`` has rows for."""
+        path = self.table_path(layer, table)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        self._register(layer, table, path, df.schema, partition_by)
 
     def append_stream(self, df: DataFrame, layer: str, table: str, trigger: dict,
                       query_name: str | None = None) -> StreamingQuery:

@@ -257,7 +257,6 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
     """
     spark = store.spark
     rows_path = f"{store.root}/state/{table}/rows"
-    flags_path = store.table_path("gold", table)
     window_days = -(-settings.velocity_window_seconds // 86400)
     source = silver_transaction_stream(store).where(
         F.col("customer_id_trans").isNotNull() & F.col("timestamp").isNotNull())
@@ -288,8 +287,7 @@ def velocity_window_stream(store: LayerStore, settings: Settings = DEFAULT, trig
             F.lit(settings.run_ts).alias("timestamp"), "span",
         )
         # More rows only add flags, so a span that had some never ends up without.
-        (flags.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("span").parquet(flags_path))
+        store.replace_partitions(flags, "gold", table, ["span"])
 
     return (
         source.writeStream.option("checkpointLocation", store.checkpoint_path("gold", table))

@@ -188,7 +188,7 @@ def test_branch_local_hours_equal_zoneinfo(spark):
                                      "timezone string, timestamp timestamp, amount double")
     got = {(r["branch_id_trans"], r["local_hour"], r["transactions"], r["amount"])
            for r in metrics.branch_local_hour_activity(df).collect()}
-    known = zoneinfo.available_timezones()
+    known = set(metrics.zone_names(spark))
     want = {}
     for txid, branch, _, zone, ts, amount in rows:
         if ts is None:
