@@ -17,6 +17,7 @@ from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.timeparse import epoch_seconds
 from ledgerloom.operators.joins import maybe_broadcast, split_hot_join
 from ledgerloom.operators.rules import Rule, apply_rules
+from ledgerloom.operators.totals import totals_by
 from ledgerloom.schemas import FLAG_COLUMNS
 from ledgerloom.session import materialize
 
@@ -67,20 +68,14 @@ def customer_profile(enriched: DataFrame) -> DataFrame:
 
     The usual location is the most frequent one, ties to the smallest value.
     The earliest row orders by event time then transaction id, NULLs last.
+    ``enriched`` may be replaced by its totals, which spares a busy customer's
+    rows a task of their own.
     """
-    first_key = F.struct(
-        F.col("timestamp").isNull().alias("ts_null"), F.col("timestamp").alias("ts"),
-        F.col("transaction_id").isNull().alias("id_null"), F.col("transaction_id").alias("id"),
-    )
-    per_location = enriched.groupBy("customer_id_trans", "location").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("transaction_id").alias("tx"),
-        F.min(first_key).alias("first"),
-    )
+    per_location = totals_by(enriched, ["customer_id_trans", "location"])
     return per_location.groupBy("customer_id_trans").agg(
-        F.min(F.struct((-F.col("rows")).alias("neg_rows"), F.col("location").alias("loc")))
+        F.min(F.struct((-F.col("n_rows")).alias("neg_rows"), F.col("location").alias("loc")))
         .getField("loc").alias("usual_location"),
-        F.sum("tx").alias("tx_count"),
+        F.sum("n_transactions").alias("tx_count"),
         F.min("first").getField("id").alias("first_transaction_id"),
     )
 
@@ -154,9 +149,11 @@ RULE_INPUT = ["transaction_id", "customer_id_trans", "customer_name", "transacti
 
 
 def fraud_flags(enriched: DataFrame, watchlist: DataFrame, settings: Settings = DEFAULT,
-                share_input: bool = False) -> DataFrame:
+                share_input: bool = False, profile: DataFrame | None = None) -> DataFrame:
     """All five rules; a transaction can carry several flags.
 
+    ``profile`` is that of :func:`customer_profile`, if it is known already.
+
     The rules read seven columns of the enriched rows twice (profile, then
     row rules).  Read from the written gold table that costs two column-pruned
     scans.  When ``enriched`` is an unmaterialized join, ``share_input``
@@ -165,7 +162,8 @@ def fraud_flags(enriched: DataFrame, watchlist: DataFrame, settings: Settings =
     """
     if share_input:
         enriched = materialize(enriched.select(*RULE_INPUT))
-    profile = customer_profile(enriched)
+    if profile is None:
+        profile = customer_profile(enriched)
     rows = row_level_flags(enriched, settings, watchlist=watchlist, profile=profile)
     return velocity_lifetime_flags(profile, settings).unionByName(rows)
 
@@ -182,18 +180,21 @@ def flag_watchlist(enriched: DataFrame, watchlist: DataFrame, settings: Settings
     return row_level_flags(enriched, settings, watchlist=watchlist, which=(WATCHLIST,))
 
 
-def flag_new_geolocation(enriched: DataFrame, settings: Settings = DEFAULT,
-                         usual_location: str | None = None) -> DataFrame:
-    return row_level_flags(enriched, settings, usual_location=usual_location, which=(NEW_GEOLOCATION,))
+def flag_new_geolocation(enriched: DataFrame, settings: Settings = DEFAULT, usual_location: str | None = None,
+                         profile: DataFrame | None = None) -> DataFrame:
+    return row_level_flags(enriched, settings, usual_location=usual_location, profile=profile, which=(NEW_GEOLOCATION,))
 
 
 def flag_velocity_lifetime(enriched: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return velocity_lifetime_flags(customer_profile(enriched), settings)
 
 
-def trailing_counts(events: DataFrame, key: str, time_col: str, window_seconds: int) -> DataFrame:
+def trailing_counts(events: DataFrame, key: str, time_col: str, window_seconds: int,
+                    weight: str | None = None) -> DataFrame:
     """For each distinct (key, time): rows of the key in [time - window, time].
 
+    With ``weight``, an event counts as many times as that column says.
+
     Rows are first counted per (key, time), which bounds the work per key by
     the number of distinct instants rather than by the number of rows.  The
     range window is then partitioned by (key, day bucket): every count is
@@ -203,7 +204,7 @@ def trailing_counts(events: DataFrame, key: str, time_col: str, window_seconds:
     """
     per_instant = (
         events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-        .groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key, time_col).agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("_n"))
         .withColumn("_sec", epoch_seconds(time_col))
     )
     bucket_seconds = 86400
@@ -222,11 +223,31 @@ def trailing_counts(events: DataFrame, key: str, time_col: str, window_seconds:
     return counted.where("_home").select(key, time_col, F.col("_in_window").alias("window_count"))
 
 
-def velocity_window_flags(enriched: DataFrame, settings: Settings = DEFAULT,
-                          key: str = "customer_id_trans") -> DataFrame:
+def joined_trailing_counts(transactions: DataFrame, customers: DataFrame, branches: DataFrame,
+                           settings: Settings = DEFAULT) -> DataFrame:
+    """:func:`trailing_counts` of the enriched rows by customer, without joining them to customers.
+
+    A transaction counts once for each version of its branch; the sums are then
+    multiplied by the number of versions of the customer.
+    """
+    branch = maybe_broadcast(branches.groupBy("branch_id").agg(F.count(F.lit(1)).alias("_copies")),
+                             settings.broadcast_row_limit)
+    events = transactions.join(branch, transactions["branch_id_trans"] == branch["branch_id"])
+    counts = trailing_counts(events, "customer_id_trans", "timestamp", settings.velocity_window_seconds, "_copies")
+    versions = customers.groupBy(F.col("customer_id").alias("customer_id_trans")).agg(F.count(F.lit(1)).alias("_versions"))
+    return counts.join(versions, "customer_id_trans").select(
+        "customer_id_trans", "timestamp", (F.col("window_count") * F.col("_versions")).alias("window_count"))
+
+
+def velocity_window_flags(enriched: DataFrame, settings: Settings = DEFAULT, key: str = "customer_id_trans",
+                          counts: DataFrame | None = None) -> DataFrame:
     """F1002 on every row whose key had more than the threshold of rows in the
-    trailing window (both ends inclusive, the row itself counted)."""
-    counts = trailing_counts(enriched, key, "timestamp", settings.velocity_window_seconds)
+    trailing window (both ends inclusive, the row itself counted).
+
+    ``counts`` are the trailing counts of ``enriched``, if they are known already.
+    """
+    if counts is None:
+        counts = trailing_counts(enriched, key, "timestamp", settings.velocity_window_seconds)
     busy = counts.where(F.col("window_count") > settings.velocity_threshold).select(
         F.col(key).alias("_k"), F.col("timestamp").alias("_t")
     )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT, Settings
-from ledgerloom.functions.money import counted_amount, decimal_total, exact_amount, money_sum
+from ledgerloom.functions.money import counted_amount, decimal_total, money_sum
 from ledgerloom.functions.timeparse import utc_date, utc_month
+from ledgerloom.operators.totals import totals_by
 from ledgerloom.schemas import COMPREHENSIVE_COLUMNS
 from ledgerloom.session import materialize
 
@@ -31,40 +32,38 @@ def _customer_values(total, n_amounts, n_tx):
 
 
 def customer_metrics(enriched: DataFrame) -> DataFrame:
-    """Total, average, count and lifetime value per (customer id, name)."""
-    agg = enriched.groupBy("customer_id_trans", "customer_name").agg(
-        decimal_total("amount").alias("_total"),
-        F.count(exact_amount("amount")).alias("_n_amounts"),
-        F.count("transaction_id").alias("transaction_count"),
-    )
-    spent, avg, cltv = _customer_values(F.col("_total"), F.col("_n_amounts"), F.col("transaction_count"))
+    """Total, average, count and lifetime value per (customer id, name).
+
+    Here and in the next two, ``enriched`` may be replaced by its totals (see
+    :func:`ledgerloom.operators.totals.joined_totals`).
+    """
+    agg = totals_by(enriched, ["customer_id_trans", "customer_name"])
+    spent, avg, cltv = _customer_values(F.col("sum_amount"), F.col("n_amounts"), F.col("n_transactions"))
     return agg.select(
         "customer_id_trans", "customer_name",
         spent.alias("total_spent"), avg.alias("average_transaction_value"),
-        "transaction_count", cltv.alias("CLTV"),
+        F.col("n_transactions").alias("transaction_count"), cltv.alias("CLTV"),
     )
 
 
 def branch_metrics(enriched: DataFrame) -> DataFrame:
     """Revenue and transaction count per (branch id, branch name)."""
-    return enriched.groupBy("branch_id_trans", "branch_name").agg(
-        money_sum("amount").alias("total_branch_revenue"),
-        F.count("transaction_id").alias("total_branch_transactions"),
-    )
+    return totals_by(enriched, ["branch_id_trans", "branch_name"]).select(
+        "branch_id_trans", "branch_name", F.col("sum_amount").cast("double").alias("total_branch_revenue"),
+        F.col("n_transactions").alias("total_branch_transactions"))
 
 
 def channel_metrics(enriched: DataFrame) -> DataFrame:
     """Transaction count and revenue per channel; NULL is its own channel."""
-    return enriched.groupBy("channel").agg(
-        F.count("transaction_id").alias("total_channel_transactions"),
-        money_sum("amount").alias("total_channel_revenue"),
-    )
+    return totals_by(enriched, ["channel"]).select(
+        "channel", F.col("n_transactions").alias("total_channel_transactions"),
+        F.col("sum_amount").cast("double").alias("total_channel_revenue"))
 
 
 def comprehensive_metrics(enriched: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Customer, branch and channel metrics side by side at the observed grain.
 
-    The enriched table is aggregated once, to one row per observed
+    The enriched table, or its totals, is aggregated once, to one row per observed
     (customer, name, branch, branch name, channel) with partial sums, and
     that grain is checkpointed so its three consumers share it.  The
     three metric sets are then derived from that much smaller grain: the
@@ -76,11 +75,9 @@ def comprehensive_metrics(enriched: DataFrame, settings: Settings = DEFAULT) ->
     data to prove it.  Totals repeat across rows and must not be summed again.
     """
     grain_keys = ["customer_id_trans", "customer_name", "branch_id_trans", "branch_name", "channel"]
-    grain = enriched.groupBy(*grain_keys).agg(
-        decimal_total("amount").alias("_total"),
-        F.count(exact_amount("amount")).alias("_n_amounts"),
-        F.count("transaction_id").alias("_n_tx"),
-    )
+    grain = totals_by(enriched, grain_keys).select(
+        *grain_keys, F.col("sum_amount").alias("_total"), F.col("n_amounts").alias("_n_amounts"),
+        F.col("n_transactions").alias("_n_tx"))
     # Three consumers read the grain; compute it once.
     grain = materialize(grain)
     per_customer = Window.partitionBy("customer_id_trans", "customer_name")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.records import trimmed_address_parts
 from ledgerloom.operators import (
-    activity, cleanse, enrich, fraud, learn, metrics, quality, rings, screening, segments, versions,
+    activity, cleanse, enrich, fraud, learn, metrics, quality, rings, screening, segments, totals, versions,
 )
 from ledgerloom.schemas import BUSINESS_COLUMNS
+from ledgerloom.session import materialize
 from ledgerloom.sources import raw
 
 
@@ -56,6 +57,13 @@ def enriched(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def enriched_totals(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Totals of the enriched rows by customer, branch and channel, added up before the joins."""
+    return totals.joined_totals(
+        silver_transactions(spark, source_dir, settings), silver_customers(spark, source_dir, settings),
+        silver_branches(spark, source_dir, settings), settings)
+
+
 # Silver layer -------------------------------------------------------------
 
 def refine_customers_silver(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
@@ -97,13 +105,14 @@ def build_customer_segments(spark, source_dir, settings: Settings = DEFAULT) ->
 def build_fraud_flags(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """All five fraud rules over the enriched rows; a transaction may carry several flags."""
     return fraud.fraud_flags(
-        enriched(spark, source_dir, settings), raw.read_watchlist(spark, source_dir), settings
+        enriched(spark, source_dir, settings), raw.read_watchlist(spark, source_dir), settings,
+        profile=fraud.customer_profile(enriched_totals(spark, source_dir, settings)),
     )
 
 
 def build_comprehensive_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Customer, branch and channel metrics side by side at the observed grain."""
-    return metrics.comprehensive_metrics(enriched(spark, source_dir, settings), settings)
+    return metrics.comprehensive_metrics(enriched_totals(spark, source_dir, settings), settings)
 
 
 # Segments -----------------------------------------------------------------
@@ -147,17 +156,22 @@ def flag_unusual_amount(spark, source_dir, settings: Settings = DEFAULT) -> Data
 
 def flag_velocity_lifetime(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """One flag per customer with more than five transactions, on the earliest one."""
-    return fraud.flag_velocity_lifetime(enriched(spark, source_dir, settings), settings)
+    return fraud.flag_velocity_lifetime(enriched_totals(spark, source_dir, settings), settings)
 
 
 def flag_velocity_windowed(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Enriched rows whose customer had more than five rows in the trailing 24 hours."""
-    return fraud.velocity_window_flags(enriched(spark, source_dir, settings), settings)
+    counts = fraud.joined_trailing_counts(
+        silver_transactions(spark, source_dir, settings), silver_customers(spark, source_dir, settings),
+        silver_branches(spark, source_dir, settings), settings)
+    return fraud.velocity_window_flags(enriched(spark, source_dir, settings), settings, counts=counts)
 
 
 def flag_new_geolocation(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Enriched rows at a location other than the customer's most frequent one."""
-    return fraud.flag_new_geolocation(enriched(spark, source_dir, settings), settings)
+    return fraud.flag_new_geolocation(
+        enriched(spark, source_dir, settings), settings,
+        profile=fraud.customer_profile(enriched_totals(spark, source_dir, settings)))
 
 
 def flag_watchlist(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
@@ -186,17 +200,17 @@ def fraud_case_queue(spark, source_dir, settings: Settings = DEFAULT) -> DataFra
 
 def customer_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Total, average, count and lifetime value per (customer id, name)."""
-    return metrics.customer_metrics(enriched(spark, source_dir, settings))
+    return metrics.customer_metrics(enriched_totals(spark, source_dir, settings))
 
 
 def branch_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Revenue and transaction count per (branch id, branch name)."""
-    return metrics.branch_metrics(enriched(spark, source_dir, settings))
+    return metrics.branch_metrics(enriched_totals(spark, source_dir, settings))
 
 
 def channel_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Transaction count and revenue per channel, NULL its own channel."""
-    return metrics.channel_metrics(enriched(spark, source_dir, settings))
+    return metrics.channel_metrics(enriched_totals(spark, source_dir, settings))
 
 
 def branch_local_hour_activity(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
@@ -399,7 +413,7 @@ def customer_360(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
     )
     segs = build_customer_segments(spark, source_dir, settings).groupBy("customer_id").agg(
         F.sort_array(F.collect_set("segment_name")).alias("segments"))
-    enriched_rows = enriched(spark, source_dir, settings)
+    enriched_rows = materialize(enriched(spark, source_dir, settings).select(*fraud.RULE_INPUT))
     flags = fraud.fraud_flags(enriched_rows, raw.read_watchlist(spark, source_dir), settings)
     flag_counts = customer_flag_links(flags, enriched_rows).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("flag_count"))
@@ -428,7 +442,7 @@ def high_risk_customers(spark, source_dir, settings: Settings = DEFAULT) -> Data
     """Credit-risk customers that also carry fraud flags."""
     risky = segments.segment_credit_risk(silver_customers(spark, source_dir, settings), settings).select(
         "customer_id").distinct()
-    enriched_rows = enriched(spark, source_dir, settings)
+    enriched_rows = materialize(enriched(spark, source_dir, settings).select(*fraud.RULE_INPUT))
     flags = fraud.fraud_flags(enriched_rows, raw.read_watchlist(spark, source_dir), settings)
     linked = customer_flag_links(flags, enriched_rows).join(risky, "customer_id", "left_semi")
     return linked.groupBy("customer_id").agg(

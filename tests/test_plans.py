@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import batch
 
@@ -61,3 +62,46 @@ def test_hot_key_split_equals_plain_join(spark, data_dir):
     assert plan_of(split).count("BroadcastHashJoin") >= 3
     flags = spark_rows(batch.build_fraud_flags(spark, source))
     assert spark_rows(batch.build_fraud_flags(spark, source, Settings(hot_key_share=0.05))) == flags
+
+
+def customer_groupings_above_a_join(df, facts: str) -> int:
+    """Groupings by customer whose input comes from ``facts`` through a join, not added up before."""
+
+    def reaches(node) -> bool:
+        """Do the rows of ``facts`` get here without an aggregate on the way?"""
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Aggregate":
+            return False
+        return facts in node.toString() if not children else any(map(reaches, children))
+
+    def joined(node) -> bool:
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Aggregate":
+            return False
+        return node.nodeName() == "Join" and reaches(node) or any(map(joined, children))
+
+    def count(node) -> int:
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        own = node.nodeName() == "Aggregate" and "customer_id_trans" in node.groupingExpressions().toString()
+        return (own and any(map(joined, children))) + sum(map(count, children))
+
+    return count(df._jdf.queryExecution().optimizedPlan())
+
+
+def test_totals_are_taken_before_customers_are_joined(spark, data_dir):
+    from ledgerloom.config import DEFAULT
+    from ledgerloom.operators import enrich, fraud, metrics, totals
+    from ledgerloom.session import materialize
+
+    source = f"{data_dir}/sf0.001"
+    # A mark that only the transactions' scan shows in the plan.
+    tx = materialize(batch.silver_transactions(spark, source).withColumnRenamed("currency", "currency_of_facts")).withColumn(
+        "currency", F.col("currency_of_facts"))
+    customers, branches = (materialize(f(spark, source)) for f in (batch.silver_customers, batch.silver_branches))
+    enriched = enrich.enrich_transactions(tx, customers, branches)
+    assert customer_groupings_above_a_join(metrics.customer_metrics(enriched), "currency_of_facts") == 1
+    added = totals.joined_totals(tx, customers, branches)
+    jobs = [metrics.customer_metrics(added), fraud.flag_velocity_lifetime(added),
+            fraud.fraud_flags(enriched, spark.createDataFrame([("x",)], "listed_name string"), DEFAULT,
+                              profile=fraud.customer_profile(added))]
+    assert [customer_groupings_above_a_join(job, "currency_of_facts") for job in jobs] == [0, 0, 0]
