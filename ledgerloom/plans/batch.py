@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.functions.records import trimmed_address_parts
 from ledgerloom.operators import (
-    activity, cleanse, enrich, fraud, learn, metrics, quality, rings, screening, segments, totals, versions,
+    activity, cleanse, enrich, fraud, learn, metrics, quality, reconcile, rings, screening, segments, totals, versions,
 )
 from ledgerloom.schemas import BUSINESS_COLUMNS
 from ledgerloom.session import materialize
@@ -196,6 +196,13 @@ def fraud_case_queue(spark, source_dir, settings: Settings = DEFAULT) -> DataFra
     )
 
 
+def fraud_flag_reconciliation(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Flags that a stream misses because a transaction landed before its customer or branch."""
+    return reconcile.flags_lost_to_order(
+        *(raw.read_raw(spark, source_dir, entity) for entity in ("transactions", "customers", "branches")),
+        raw.read_watchlist(spark, source_dir), settings)
+
+
 # Metrics ------------------------------------------------------------------
 
 def customer_metrics(spark, source_dir, settings: Settings = DEFAULT) -> DataFrame:

@@ -667,7 +667,32 @@ SELECT customer_id, segment_name, min(d) AS valid_from,
        CASE WHEN max(d) < DATE '2026-07-01' THEN CAST(max(d) + INTERVAL 1 MONTH AS DATE) END AS valid_to
 FROM runs GROUP BY customer_id, segment_name, run"""
 
+FRAUD_FLAG_RECONCILIATION = """
+WITH t AS (
+  SELECT transaction_id, customer_id_trans, branch_id_trans, transaction_type, amount, min(landed_at) AS landed
+  FROM raw_transactions
+  GROUP BY transaction_id, customer_id_trans, branch_id_trans, channel, transaction_type, amount, currency,
+           "timestamp", status
+), c AS (
+  SELECT customer_id, coalesce(name, 'Unknown') AS name, min(landed_at) AS landed FROM raw_customers
+  GROUP BY customer_id, raw_customers.name, email, phone, address, credit_score, join_date, last_update
+), b AS (
+  SELECT coalesce(branch_id, 'Unknown') AS branch_id, min(landed_at) AS landed FROM raw_branches
+  GROUP BY raw_branches.branch_id, name, location, timezone
+), e AS (
+  SELECT t.*, c.name, greatest(c.landed, b.landed) <= t.landed AS in_time
+  FROM t JOIN c ON t.customer_id_trans = c.customer_id JOIN b ON t.branch_id_trans = b.branch_id
+), flags AS (
+  SELECT transaction_id, 'F1001' AS flag_id, in_time FROM e WHERE amount > 10000 AND NOT isnan(amount)
+  UNION ALL SELECT transaction_id, 'F1004', in_time FROM e WHERE name IN (SELECT listed_name FROM watchlist)
+  UNION ALL SELECT transaction_id, 'F1005', in_time FROM e WHERE transaction_type = 'suspicious'
+)
+SELECT transaction_id, flag_id, count(*) AS batch_rows, count(*) FILTER (in_time) AS stream_rows,
+       'missing' AS difference
+FROM flags GROUP BY transaction_id, flag_id HAVING count(*) > count(*) FILTER (in_time)"""
+
 BY_JOB = {
+    "fraud_flag_reconciliation": FRAUD_FLAG_RECONCILIATION,
     "landing_file_reconciliation": LANDING_FILE_RECONCILIATION,
     "credit_band_migration": CREDIT_BAND_MIGRATION,
     "segment_membership_history": SEGMENT_MEMBERSHIP_HISTORY,
