@@ -1,8 +1,8 @@
 """Groups of texts that are copies of each other but for small edits.
 
 Order MinHash: the runs of five words of a text are labelled with their
-occurrence number, and each of several random orders picks the three smallest.
-These three runs, in the order in which the text has them, make one key.  Texts
+occurrence number, and each of several random orders picks the five smallest.
+These five runs, in the order in which the text has them, make one key.  Texts
 agree on a key more often the fewer edits lie between them, and moved passages
 count as edits.  Candidates are verified by aligning their sequences of
 five-word runs: similarity is the number of aligned runs over the number of all
@@ -22,8 +22,8 @@ from ledgerloom.llm.texts import as_symbols, map_texts, mixed, runs_of, word_has
 from ledgerloom.scratch import Scratch
 
 RUN_WORDS = 5
-PICKED = 3
-ORDERS = 16  # two texts of similarity 0.8 share no key once in 60,000 times
+PICKED = 5
+ORDERS = 16  # two texts of similarity 0.8 share no key once in 600 times
 
 
 def order_sketcher(orders: int = ORDERS, picked: int = PICKED):

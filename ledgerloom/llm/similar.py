@@ -11,6 +11,7 @@ up in one group, and a large group costs no more comparisons than it has items.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Callable
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.components import connected_components
 from ledgerloom.scratch import Scratch
 
+BLOCK_ITEMS = 128  # a task compares two blocks of about this many items
+
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
@@ -45,29 +48,74 @@ def first_pairs(held: DataFrame) -> DataFrame:
     return _ordered(both.where("id != other"), "id", "other")
 
 
-def remaining_pairs(held: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """Distinct (a, b), a below b, that share a key, are not among its first pairs
-    and are in different groups; ``groups`` has (id, component)."""
+def remaining_links(held: DataFrame, groups: DataFrame, items: DataFrame, linked: Callable[[str, str], bool],
+                    scratch: Scratch) -> DataFrame:
+    """(a, b) for similar items that share a key and that the first pairs left in different groups.
+
+    A key's open holders are compared in blocks: each block meets each other
+    one in a task that gets some hundred items, so items are sent once for a
+    block and not for every pair.  Items that share several keys are compared
+    for the first of them only, and those that a task has linked already, not at all.
+    """
     others = held.where("id != most and id != least").select("key", "id")
-    others = others.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
-    others = scratch.table(others)
-    parts = others.select("key", "group").distinct()
-    # Groups meet before their members do, so that no two members of one group are ever paired.
-    meeting = parts.join(parts.select("key", F.col("group").alias("next")), "key").where("group < next")
-    left = others.select("key", "group", F.col("id").alias("one"))
-    right = others.select("key", F.col("group").alias("next"), F.col("id").alias("other"))
-    return _ordered(meeting.join(left, ["key", "group"]).join(right, ["key", "next"]), "one", "other")
+    others = scratch.table(others.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group")))
+    crowded = others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                        F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks")).where("low < high")
+    placed = others.join(crowded.select("key", "blocks"), "key").select(
+        "*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own"))
+    placed = placed.select("key", "id", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    wanted = scratch.table(placed.select("id").distinct())
+    texts = scratch.table(items.join(wanted, "id").dropDuplicates(["id"]).select("id", "keys", "symbols"))
+    met = placed.join(texts, "id").select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                                          "own", "id", "group", "keys", "symbols")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        key, low, high = (rows.column(c)[0].as_py() for c in ("key", "low", "high"))
+        own, ids, root, keys, symbols = (rows.column(c).to_pylist() for c in ("own", "id", "group", "keys", "symbols"))
+        first = [{k for k in own_keys if k < key} for own_keys in keys]
+        found = []
+        for i, j in itertools.combinations(range(len(ids)), 2):
+            if root[i] != root[j] and (low == high or own[i] != own[j]) and first[i].isdisjoint(first[j]) and linked(
+                    symbols[i], symbols[j]):
+                found.append((ids[i], ids[j]))
+                old, new = root[i], root[j]
+                root = [new if r == old else r for r in root]
+        return pa.table({"a": pa.array([p[0] for p in found], pa.int64()), "b": pa.array([p[1] for p in found], pa.int64())})
+
+    return met.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def distance(s: str, t: str) -> int:
+    """Edit distance; each symbol of ``t`` updates a bit for every symbol of ``s`` at once."""
+    places = defaultdict(int)
+    for i, symbol in enumerate(s):
+        places[symbol] |= 1 << i
+    full, last = (1 << len(s)) - 1, 1 << len(s) >> 1
+    more, less, found = full, 0, len(s)
+    for symbol in t:
+        same = places.get(symbol, 0)
+        kept = ((same & more) + more ^ more) | same
+        up, down = less | full & ~(kept | more), more & kept
+        found += bool(up & last) - bool(down & last) if s else 1
+        up, down = (up << 1 | 1) & full, down << 1 & full
+        more, less = down | full & ~(same | less | up), up & (same | less)
+    return found
 
 
-def within_distance(most: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
-    """A condition on two symbol strings: their edit distance, aligned in a band
-    as wide as the limit, is at most ``most(length, length)``."""
+def within_distance(most: Callable) -> tuple[Callable[[Column, Column], Column], Callable[[str, str], bool]]:
+    """Whether the edit distance of two symbol strings is at most ``most(length, length)``,
+    as a condition on columns, aligned in a band as wide as the limit, and as a function."""
 
     def condition(s: Column, t: Column) -> Column:
-        limit = F.floor(most(F.length(s), F.length(t))).cast("int")
+        limit = F.floor(F.lit(most(F.length(s), F.length(t), F.greatest))).cast("int")
         return (limit >= F.abs(F.length(s) - F.length(t))) & (F.call_function("levenshtein", s, t, limit) >= 0)
 
-    return condition
+    def linked(s: str, t: str) -> bool:
+        limit = most(len(s), len(t), max)
+        return abs(len(s) - len(t)) <= limit and (Counter(s) & Counter(t)).total() >= max(len(s), len(t)) - limit and (
+            distance(s, t) <= limit)
+
+    return condition, linked
 
 
 def aligned(s: str, t: str) -> int:
@@ -91,27 +139,33 @@ def aligned(s: str, t: str) -> int:
     return len(s) - row.bit_count()
 
 
-def with_aligned(least: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
-    """A condition on two symbol strings: at least ``least(length, length)`` of
-    their symbols can be aligned."""
+def with_aligned(least: Callable) -> tuple[Callable[[Column, Column], Column], Callable[[str, str], bool]]:
+    """Whether at least ``least(length, length)`` symbols of two strings can be
+    aligned, as a condition on columns and as a function."""
+
+    def linked(s: str, t: str) -> bool:
+        needed = least(len(s), len(t))
+        return min(len(s), len(t)) >= needed and (Counter(s) & Counter(t)).total() >= needed and aligned(s, t) >= needed
 
     @F.arrow_udf("boolean")
-    def enough(s: pa.Array, t: pa.Array, needed: pa.Array) -> pa.Array:
-        return pa.array([(Counter(a) & Counter(b)).total() >= n and aligned(a, b) >= n
-                         for a, b, n in zip(s.to_pylist(), t.to_pylist(), needed.to_pylist())], pa.bool_())
+    def enough(s: pa.Array, t: pa.Array) -> pa.Array:
+        return pa.array([linked(a, b) for a, b in zip(s.to_pylist(), t.to_pylist())], pa.bool_())
 
     def condition(s: Column, t: Column) -> Column:
-        needed = least(F.length(s), F.length(t))
-        return (F.least(F.length(s), F.length(t)) >= needed) & enough(s, t, needed)
+        return (F.least(F.length(s), F.length(t)) >= least(F.length(s), F.length(t))) & enough(s, t)
 
-    return condition
+    return condition, linked
 
 
-def similar_groups(items: DataFrame, similar: Callable[[Column, Column], Column]) -> DataFrame:
+def similar_groups(items: DataFrame, similar: tuple[Callable[[Column, Column], Column], Callable[[str, str], bool]]
+                   ) -> DataFrame:
     """(id, component) of the items that are similar to another one.
 
     ``items`` has (id, keys, symbols); rows with equal ids are equal.
+    ``similar`` is the result of :func:`within_distance` or :func:`with_aligned`.
     """
+    condition, linked = similar
+
     with Scratch(items.sparkSession) as scratch:
 
         def accepted(pairs: DataFrame) -> DataFrame:
@@ -121,9 +175,9 @@ def similar_groups(items: DataFrame, similar: Callable[[Column, Column], Column]
             symbols = scratch.table(items.select("id", "symbols").join(named, "id").dropDuplicates(["id"]))
             left, right = (symbols.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
             return scratch.table(pairs.join(left, "a").join(right, "b").where(
-                similar(F.col("s_a"), F.col("s_b"))).select("a", "b"))
+                condition(F.col("s_a"), F.col("s_b"))).select("a", "b"))
 
         held = shared_keys(items, scratch)
         first = accepted(first_pairs(held))
-        rest = accepted(remaining_pairs(held, connected_components(first), scratch))
+        rest = scratch.table(remaining_links(held, connected_components(first), items, linked, scratch))
         return connected_components(first.union(rest))
