@@ -48,7 +48,7 @@ def first_pairs(held: DataFrame) -> DataFrame:
     return _ordered(both.where("id != other"), "id", "other")
 
 
-def remaining_links(held: DataFrame, groups: DataFrame, items: DataFrame, linked: Callable[[str, str], bool],
+def remaining_links(held: DataFrame, groups: DataFrame, texts: DataFrame, linked: Callable[[str, str], bool],
                     scratch: Scratch) -> DataFrame:
     """(a, b) for similar items that share a key and that the first pairs left in different groups.
 
@@ -64,8 +64,6 @@ def remaining_links(held: DataFrame, groups: DataFrame, items: DataFrame, linked
     placed = others.join(crowded.select("key", "blocks"), "key").select(
         "*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own"))
     placed = placed.select("key", "id", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    wanted = scratch.table(placed.select("id").distinct())
-    texts = scratch.table(items.join(wanted, "id").dropDuplicates(["id"]).select("id", "keys", "symbols"))
     met = placed.join(texts, "id").select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                                           "own", "id", "group", "keys", "symbols")
 
@@ -169,15 +167,15 @@ def similar_groups(items: DataFrame, similar: tuple[Callable[[Column, Column], C
     with Scratch(items.sparkSession) as scratch:
 
         def accepted(pairs: DataFrame) -> DataFrame:
-            pairs = scratch.table(pairs)
-            # Written first: once its size is known, a short list spares the symbols a shuffle.
-            named = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-            symbols = scratch.table(items.select("id", "symbols").join(named, "id").dropDuplicates(["id"]))
+            pairs, symbols = scratch.table(pairs), texts.select("id", "symbols")
             left, right = (symbols.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
             return scratch.table(pairs.join(left, "a").join(right, "b").where(
                 condition(F.col("s_a"), F.col("s_b"))).select("a", "b"))
 
         held = shared_keys(items, scratch)
+        # Most items share no key; the others' symbols are looked up once for both comparisons.
+        named = scratch.table(held.select("id").distinct())
+        texts = scratch.table(items.join(named, "id").dropDuplicates(["id"]).select("id", "keys", "symbols"))
         first = accepted(first_pairs(held))
-        rest = scratch.table(remaining_links(held, connected_components(first), items, linked, scratch))
+        rest = scratch.table(remaining_links(held, connected_components(first), texts, linked, scratch))
         return connected_components(first.union(rest))
