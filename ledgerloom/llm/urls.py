@@ -2,10 +2,10 @@
 
 A rule names a host (with all its subdomains) and the start of a path.  Pages
 that no rule fits are judged by their host's place in the link graph: trust
-spreads from hosts whose pages are mostly allowed along their links, as a
-personalised PageRank; distrust spreads from mostly blocked hosts against the
-links, to those that point at them.  A host with more distrust than trust is
-blocked.  Subdomains and their parent domains count as linked both ways.
+spreads along the links from hosts with allowed pages, as a personalised
+PageRank; distrust spreads from hosts with blocked pages against the links, to
+those that point at them.  A host starts with the shares of its pages that rules
+allow and block, and one with more distrust than trust is blocked.  Subdomains and their parent domains count as linked both ways.
 """
 
 from __future__ import annotations
@@ -57,19 +57,17 @@ def propagate(edges: DataFrame, seeds: DataFrame, scratch: Scratch, damping: flo
               rounds: int = 12) -> DataFrame:
     """(host, trust, distrust) by personalised PageRank along and against the edges.
 
-    ``seeds`` has (host, trust, distrust) with the restart weights.  After r
-    rounds the ranks are within ``damping`` ** r of their limits.
+    ``seeds`` has (host, trust, distrust) with the restart weights, which are
+    not scaled, so both ranks can be compared.  After r rounds the ranks are
+    within ``damping`` ** r of their limits.
     """
     arcs = edges.select(F.lit(True).alias("forward"), "src", "dst").union(
         edges.select(F.lit(False), "dst", "src"))
     degree = arcs.groupBy("forward", "src").agg(F.count("*").alias("degree"))
     arcs = scratch.table(arcs.join(degree, ["forward", "src"]).select(
         "forward", "src", "dst", (damping / F.col("degree")).alias("share")))
-    restart = seeds.select(F.lit(True).alias("forward"), "host", F.col("trust").alias("rank")).union(
-        seeds.select(F.lit(False), "host", "distrust")).where("rank > 0")
-    total = restart.groupBy("forward").agg(F.sum("rank").alias("all"))
-    restart = scratch.table(restart.join(F.broadcast(total), "forward").select(
-        "forward", "host", (F.col("rank") / F.col("all")).alias("rank")))
+    restart = scratch.table(seeds.select(F.lit(True).alias("forward"), "host", F.col("trust").alias("rank")).union(
+        seeds.select(F.lit(False), "host", "distrust")).where("rank > 0"))
     ranks = restart
     for _ in range(rounds):
         moved = arcs.join(ranks.withColumnRenamed("host", "src"), ["forward", "src"]).select(
@@ -86,13 +84,13 @@ def _fitting(rules: Column, path: Column) -> Column:
     return F.array_max(F.filter(rules, lambda r: F.startswith(path, r["path"])))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], seed_share: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], tolerance: float = 1.0) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) per row of ``pages``.
 
     The longest fitting rule decides; ``rule`` is NULL where none fits and the
-    host's ranks decide.  A host seeds trust or distrust if rules allow or block
-    more than ``seed_share`` of its pages.  Hosts that nothing reaches, NULL
-    addresses and addresses without a host are allowed.  Repeated rows are
+    host's ranks decide: it is blocked if its distrust is more than
+    ``tolerance`` times its trust.  Hosts that nothing reaches, NULL addresses
+    and addresses without a host are allowed.  Repeated rows are
     judged once each; columns other than page_id, url and html are ignored.
     """
     spark = pages.sparkSession
@@ -107,11 +105,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], seed_share: float = 0.5) ->
             "host").agg(F.collect_list(F.struct(F.length("rule").alias("length"), "rule", "path", "verdict"))
                         .alias("rules"))
         ruled = judged.join(reach, "host", "left").withColumn("best", _fitting(F.col("rules"), F.col("path")))
-        seeds = ruled.groupBy("host").agg(
-            F.avg((F.coalesce("best.verdict", F.lit("")) == "allow").cast("double")).alias("a"),
-            F.avg((F.coalesce("best.verdict", F.lit("")) == "block").cast("double")).alias("b"))
-        seeds = scratch.table(seeds.select("host", F.when(F.col("a") > seed_share, F.col("a")).otherwise(0.0).alias("trust"),
-                                           F.when(F.col("b") > seed_share, F.col("b")).otherwise(0.0).alias("distrust")))
+        verdict = F.coalesce("best.verdict", F.lit(""))
+        seeds = scratch.table(ruled.where("host != ''").groupBy("host").agg(
+            F.avg((verdict == "allow").cast("double")).alias("trust"),
+            F.avg((verdict == "block").cast("double")).alias("distrust")))
         edges = scratch.table(host_edges(split))
         ranks = propagate(edges, seeds, scratch)
         known = reach.join(ranks, "host", "full")
@@ -119,5 +116,5 @@ def judge_urls(pages: DataFrame, rules: list[Rule], seed_share: float = 0.5) ->
         trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
         return scratch.result(ruled.select(
             "page_id", "host", "path", F.col("best.rule").alias("rule"),
-            F.coalesce("best.verdict", F.when(distrust > trust, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"),
+            F.coalesce("best.verdict", F.when(distrust > tolerance * trust, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"),
             trust.alias("trust"), distrust.alias("distrust")))
