@@ -16,7 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
@@ -32,9 +32,9 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
 def shared_keys(items: DataFrame, scratch: Scratch) -> DataFrame:
     """(key, id, most, least): the holders of each shared key, and the two that
     all others are compared with; ``items`` has (id, keys)."""
-    keys = items.select("id", F.explode("keys").alias("key")).distinct()
-    shared = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    held = scratch.table(keys.join(shared, "key"))
+    # Dealt out by key once: finding repeated rows and counting holders needs no further shuffle.
+    keys = items.select("id", F.explode("keys").alias("key")).repartition("key").distinct()
+    held = scratch.table(keys.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1"))
     fame = held.groupBy("id").agg(F.sum("holders").alias("fame"))
     held = scratch.table(held.join(fame, "id").select("key", F.struct("fame", "id").alias("who")))
     ends = held.groupBy("key").agg(F.max("who").alias("most"), F.min("who").alias("least"))
@@ -61,11 +61,13 @@ def remaining_links(held: DataFrame, groups: DataFrame, texts: DataFrame, linked
     others = scratch.table(others.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group")))
     crowded = others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                         F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks")).where("low < high")
-    placed = others.join(crowded.select("key", "blocks"), "key").select(
-        "*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own"))
+    placed = scratch.table(others.join(crowded.select("key", "blocks"), "key").select(
+        "*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own")))
+    keys = placed.groupBy("id").agg(F.collect_set("key").alias("keys"))
     placed = placed.select("key", "id", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    met = placed.join(texts, "id").select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                                          "own", "id", "group", "keys", "symbols")
+    met = placed.join(keys.join(texts, "id"), "id").select(
+        "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "group", "keys",
+        "symbols")
 
     def compare(rows: pa.Table) -> pa.Table:
         key, low, high = (rows.column(c)[0].as_py() for c in ("key", "low", "high"))
@@ -167,15 +169,15 @@ def similar_groups(items: DataFrame, similar: tuple[Callable[[Column, Column], C
     with Scratch(items.sparkSession) as scratch:
 
         def accepted(pairs: DataFrame) -> DataFrame:
-            pairs, symbols = scratch.table(pairs), texts.select("id", "symbols")
-            left, right = (symbols.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
+            pairs = scratch.table(pairs)
+            left, right = (texts.select(F.col("id").alias(c), F.col("symbols").alias(f"s_{c}")) for c in "ab")
             return scratch.table(pairs.join(left, "a").join(right, "b").where(
                 condition(F.col("s_a"), F.col("s_b"))).select("a", "b"))
 
         held = shared_keys(items, scratch)
         # Most items share no key; the others' symbols are looked up once for both comparisons.
         named = scratch.table(held.select("id").distinct())
-        texts = scratch.table(items.join(named, "id").dropDuplicates(["id"]).select("id", "keys", "symbols"))
+        texts = scratch.table(items.select("id", "symbols").join(named, "id").dropDuplicates(["id"]))
         first = accepted(first_pairs(held))
         rest = scratch.table(remaining_links(held, connected_components(first), texts, linked, scratch))
         return connected_components(first.union(rest))
