@@ -13,6 +13,9 @@ cannot be sent to every worker.  It is cut into shards that fit together:
 * Segments with one anchor are a shard.  Its automaton takes them up in the
   order of their documents, after each has been streamed against the earlier
   ones.
+* A common phrase can be the anchor of any number of different segments.  Such
+  crowded anchors have several shards, and the hash of a whole window says to
+  which one it belongs, so equal windows still meet.
 
 So each window meets every earlier window that could equal it, and no other.
 """
@@ -27,11 +30,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import map_texts, runs_of, word_hasher
+from ledgerloom.llm.texts import map_texts, mixed, runs_of, word_hasher
 from ledgerloom.scratch import Scratch
 
 WINDOW = 13
 ANCHOR_WORDS = 5
+SHARD_SEGMENTS = 1_000  # an anchor with more different segments than this has several shards
 
 
 class SuffixAutomaton:
@@ -148,6 +152,54 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
                      make, "wanted")
 
 
+def _dealt_out(crowded: DataFrame, window: int) -> DataFrame:
+    """The segments of crowded anchors, cut into runs of windows that belong to the same one of ``shards``.
+
+    (doc_id, segment, start, size, anchor, part, words): the first document
+    with the segment, the place of the part in it, and the part's shard.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[], [], [], [], [], [], []]
+            for doc, name, anchor, shards, content in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                words = np.frombuffer(content, np.uint32)
+                shard = runs_of(words.astype(np.uint64), window) % np.uint64(shards)
+                starts = np.flatnonzero(np.diff(shard.astype(np.int64), prepend=-1))
+                ends = np.append(starts[1:], len(shard)) + window - 1
+                keys = mixed(shard[starts] + np.uint64(anchor % 2 ** 64)).view(np.int64)
+                for start, end, key in zip(starts.tolist(), ends.tolist(), keys.tolist()):
+                    part = words[start:end].tobytes()
+                    for column, value in zip(columns, (doc, name, start, end - start, key,
+                                                       hashlib.blake2b(part, digest_size=12).digest(), part)):
+                        column.append(value)
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["doc_id", "segment", "start", "size", "anchor", "part", "words"])
+
+    return crowded.select("first", "segment", "anchor", "shards", "words").mapInArrow(
+        run, "doc_id long, segment binary, start long, size long, anchor long, part binary, words binary")
+
+
+def _different(segments: DataFrame, name: str) -> DataFrame:
+    """(name, first, anchor, words): each segment once, with the first document that has it."""
+    return segments.groupBy(name).agg(
+        F.min("doc_id").alias("first"), F.min("anchor").alias("anchor"), F.first("words").alias("words"))
+
+
+def _repeated(segments: DataFrame) -> DataFrame:
+    """(doc_id, segment, start, end) of what earlier documents have of each segment.
+
+    ``segments`` has (doc_id, segment, start, size, first, spans): the first
+    document with the same words, and what still earlier ones have of them.
+    """
+    later = segments.where("doc_id > first").select("doc_id", "segment", "start", (F.col("start") + F.col("size")).alias("end"))
+    pairs = F.expr("transform(sequence(0, size(spans) - 2, 2), i -> struct(spans[i] as a, spans[i + 1] as b))")
+    own = segments.where("doc_id = first and spans is not null").select("doc_id", "segment", "start", F.explode(pairs).alias("s"))
+    return later.union(own.select("doc_id", "segment", (F.col("start") + F.col("s.a")).alias("start"),
+                                  (F.col("start") + F.col("s.b")).alias("end")))
+
+
 def _repeated_in_shards(segments: DataFrame, window: int) -> DataFrame:
     """(segment, spans) of the different segments, which are sorted by anchor and first document.
 
@@ -195,19 +247,22 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         scratch.drop_last(1)
         segments = scratch.table(_segments(docs.join(wanted, "doc_id"), window))
         scratch.drop_last(1)
-        different = segments.groupBy("segment").agg(
-            F.min("doc_id").alias("first"), F.min("anchor").alias("anchor"), F.first("words").alias("words"))
-        different = scratch.table(different)
+        different = scratch.table(_different(segments, "segment"))
+        crowded = scratch.table(different.groupBy("anchor").count().where(F.col("count") > SHARD_SEGMENTS).select(
+            "anchor", F.ceil(F.col("count") * max(window - ANCHOR_WORDS + 1, 1) / SHARD_SEGMENTS).alias("shards")))
+        parts = scratch.table(_dealt_out(different.join(crowded, "anchor"), window))
+        different_parts = scratch.table(_different(parts, "part"))
+        columns = ["anchor", "first", "segment", "words"]
+        shards = different.join(crowded, "anchor", "left_anti").select(*columns).union(
+            different_parts.withColumnRenamed("part", "segment").select(*columns))
         spans = scratch.table(_repeated_in_shards(
-            different.repartition("anchor").sortWithinPartitions("anchor", "first"), window))
-        known = scratch.table(different.select("segment", "first").join(spans, "segment", "left"))
-        held = segments.select("doc_id", "start", "size", "segment").join(known, "segment")
-        later = held.where("doc_id > first").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
-        pairs = F.expr("transform(sequence(0, size(spans) - 2, 2), i -> struct(spans[i] as a, spans[i + 1] as b))")
-        own = held.where("doc_id = first and spans is not null").select(
-            "doc_id", "start", F.explode(pairs).alias("s")).select(
-            "doc_id", (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("end"))
-        return scratch.result(later.union(own))
+            shards.repartition("anchor").sortWithinPartitions("anchor", "first"), window))
+        held = parts.select("doc_id", "segment", "start", "size", "part").join(
+            different_parts.select("part", "first"), "part").join(spans.withColumnRenamed("segment", "part"), "part", "left")
+        joined = _repeated(held).groupBy("segment").agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("spans"))
+        known = scratch.table(different.select("segment", "first").join(spans.union(joined), "segment", "left"))
+        return scratch.result(_repeated(segments.select("doc_id", "segment", "start", "size").join(known, "segment")).select(
+            "doc_id", "start", "end"))
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
