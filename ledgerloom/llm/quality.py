@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 STATISTICS = ("x", "y", "z")
 # Least standard deviation of each statistic.  Most texts hold no symbols and
 # repeat no line, so the estimates alone would call any text that does an outlier.
-LEAST_DEVIATION = (0.08, 0.05, 0.2)
+LEAST_DEVIATION = (0.08, 0.05, 0.15)
 # Distances squared follow a chi-squared law with 3 degrees of freedom: 1 in 100,000 is beyond this.
 CUT_OFF = 25.9
 # The covariance of the closer half of normal data is this many times too small.
@@ -37,34 +37,29 @@ def _let(value: Column, use) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words in windows of three words that occur more than once.
 
-    Each window becomes one number: its hash in the high bits, its position in
-    as many low bits as the text needs.  Sorted, equal windows are neighbours.
+    Each window has its hash and its position.  Sorted, equal windows are neighbours.
     """
     n = F.size(words)
-    bits = F.length(F.bin(n))
 
-    def packed(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.call_function(
-            "shiftleft", F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), bits).bitwiseOR(i.cast("long")))
+    def windows(w: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(
+            F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.cast("long").alias("place")))
 
     def repeats(s: Column) -> Column:
-        def window(x: Column) -> Column:
-            return F.call_function("shiftright", x, bits)
-
-        twice = F.filter(s, lambda x, j: F.coalesce(window(F.get(s, j - 1)) == window(x), F.lit(False))
-                         | F.coalesce(window(F.get(s, j + 1)) == window(x), F.lit(False)))
-        return F.sort_array(F.transform(twice, lambda x: x - F.call_function("shiftleft", window(x), bits)))
+        twice = F.filter(s, lambda x, j: F.coalesce(F.get(s, j - 1)["hash"] == x["hash"], F.lit(False))
+                         | F.coalesce(F.get(s, j + 1)["hash"] == x["hash"], F.lit(False)))
+        return F.sort_array(F.transform(twice, lambda x: x["place"]))
 
     start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("total"))
     covered = F.aggregate(
-        _let(F.sort_array(packed(words)), repeats), start,
+        _let(F.sort_array(windows(words)), repeats), start,
         lambda a, p: F.struct(p.alias("last"), (a["total"] + F.least(F.lit(3), p - a["last"])).alias("total")),
         lambda a: a["total"])
     return F.when(n > 3, covered).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts per document: words, their characters, symbols, repeated lines and words."""
+    """Counts per document: words, their characters, symbols, lines with a word, repeated lines and words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, " \t\x0b\x0c\r", "") != "")
     split = docs.select(
@@ -76,9 +71,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (
+            F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-    )
+    ).select("*", "lines.*").drop("lines")
 
 
 def _transformed(stats: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ def _transformed(stats: DataFrame) -> DataFrame:
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return stats.select(
         "*", F.log(chars / words).alias("x"), F.sqrt(F.col("n_symbols") / chars).alias("y"),
-        F.sqrt(F.col("n_dup_lines") / (F.col("n_dup_lines") + 5)).alias("z"))
+        F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 5)).alias("z"))
 
 
 def _distance(estimate: str = "") -> Column:

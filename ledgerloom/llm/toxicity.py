@@ -144,8 +144,15 @@ def _fit_line(values: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[
     return float(w[0]), float(w[1])
 
 
-def fit_model(texts: list[str], labels: list[int], landmarks: int = 100, rounds: int = 5) -> ToxicityModel:
-    """Fit the model on labelled texts.  Without both labels every text scores 0."""
+def fit_model(texts: list[str], labels: list[int], landmarks: int = 100, rounds: int = 5,
+              spread_words: int = 8_000, common_words: int = 6_000) -> ToxicityModel:
+    """Fit the model on labelled texts.  Without both labels every text scores 0.
+
+    Words of clean sentences are the negative examples.  The fit takes the
+    ``common_words`` most frequent ones and up to twice ``spread_words`` others, evenly
+    spread over the alphabet.  More of them flag fewer clean texts but also
+    catch fewer toxic ones.
+    """
     toxic = np.array(labels, bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(CLASSES ** 3), 0.0, 0.0, -30.0)
@@ -165,9 +172,9 @@ def fit_model(texts: list[str], labels: list[int], landmarks: int = 100, rounds:
     suspect = {w: n for w, n in suspect.items() if w not in clean and len(w) > 2}
     often = sorted(suspect, key=lambda w: (-suspect[w], w))
     negatives = sorted(w for w in clean if len(w) > 2)
-    every = max(1, len(negatives) // 8_000)
+    every = max(1, len(negatives) // spread_words)
     negatives = negatives[::every]
-    common = sorted((w for w in clean if len(w) > 1), key=lambda w: (-clean[w], w))[:6_000]
+    common = sorted((w for w in clean if len(w) > 1), key=lambda w: (-clean[w], w))[:common_words]
     words = often + sorted({*negatives, *common})
     texts_with = np.array([suspect.get(w, 0) or clean[w] for w in words], float)
     # A word is an insult beyond doubt if chance would hardly put all its sentences,
@@ -213,18 +220,21 @@ def fit_model(texts: list[str], labels: list[int], landmarks: int = 100, rounds:
     return dataclasses.replace(model, **dict(zip(("slope", "intercept"), _fit_line(worst, toxic))))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2_400) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2_400, spread_words: int = 8_000,
+                   common_words: int = 6_000) -> ToxicityModel:
     """Fit on a sample of at most ``most_rows`` labelled texts, half of them toxic if there are enough.
 
     ``labels`` has (doc_id, toxic); rows with a NULL label are left out.  The
-    sample follows a hash of doc_id, so a rerun takes the same rows.
+    sample follows a hash of doc_id, so a rerun takes the same rows.  For
+    ``spread_words`` and ``common_words`` see :func:`fit_model`.
     """
     order = F.xxhash64("doc_id")
     wanted = [labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(order).limit(most_rows // 2)
               for label in (1, 0)]
     sample = wanted[0].union(wanted[1]).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", "text").join(sample, "doc_id").where("text is not null").orderBy("doc_id").collect()
-    return fit_model([r["text"] for r in rows], [r["toxic"] for r in rows])
+    return fit_model([r["text"] for r in rows], [r["toxic"] for r in rows], spread_words=spread_words,
+                     common_words=common_words)
 
 
 def _scorer(model: ToxicityModel):
