@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import batch, layers
 from ledgerloom.sources import raw
@@ -41,6 +42,21 @@ def test_two_roots_share_a_catalog(spark, tmp_path):
     assert spark.table("south_silver.numbers").count() == 5
 
 
+def test_a_name_follows_its_table_to_other_partitions(spark, tmp_path):
+    """One catalog name, used for one root after the other."""
+    rows = spark.range(6).selectExpr("id", "id % 2 as half", "id % 3 as third")
+    for k, parts in enumerate([[], ["half"], ["half"], ["third"], []]):
+        store = LayerStore(spark, str(tmp_path / str(k)), "moved_")
+        for low in (0, 3):
+            some = rows.where(f"id >= {k} and id between {low} and {low + 2}")
+            if parts:
+                store.replace_partitions(some.withColumn("low", F.lit(low)), "silver", "numbers", [*parts, "low"])
+            else:
+                store.overwrite(some, "silver", "numbers", mode="append")
+        assert sorted(r["id"] for r in spark.table("moved_silver.numbers").select("id").collect()) == list(range(k, 6))
+    assert LayerStore(spark, str(tmp_path / "1"), "moved_").row_count("silver", "numbers") == 5
+
+
 def test_branches_with_unknown_zones_are_set_aside(spark, scratch):
     rows = spark.createDataFrame(
         [("B1", "a", None, "America/New_York", "f"), ("B2", None, "x", "UTC", "f"), (None, "c", "x", "EST", "f"),
