@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.operators import cleanse, enrich, fraud, metrics, quality, segments
 from ledgerloom.schemas import BUSINESS_COLUMNS
+from ledgerloom.session import state_on_disk
 from ledgerloom.sources.tables import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, LayerStore
 from ledgerloom.streaming import jobs
 
@@ -99,11 +100,13 @@ def rebuild_silver(store: LayerStore, settings: Settings = DEFAULT) -> None:
         path, ckpt = store.fresh_location("silver", table)
         source = jobs.bronze_stream(store, entity)
         refine = cleanse.refine_customers if entity == "customers" else cleanse.refine_transactions
-        query = (
+        writer = (
             refine(source, settings).writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", ckpt).option("path", path)
-            .trigger(availableNow=True).queryName(f"rebuild_{table}").start()
+            .trigger(availableNow=True).queryName(f"rebuild_{table}")
         )
+        with state_on_disk(store.spark):
+            query = writer.start()
         jobs.finish(query)
         built[table] = (path, ckpt)
     table = SILVER_TABLES["branches"]

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
+from ledgerloom.session import state_on_disk
 
 LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLES = {
@@ -227,8 +228,8 @@ class LayerStore:
         )
         if query_name:
             writer = writer.queryName(query_name)
-        query = writer.start()
-        return query
+        with state_on_disk(self.spark):
+            return writer.start()
 
     def row_count(self, layer: str, table: str) -> int:
         return self.read(layer, table).count()

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from ledgerloom.config import Settings, utc
+from ledgerloom.operators import cleanse
 from ledgerloom.plans import layers
 from ledgerloom.sources.tables import LayerStore
 from ledgerloom.streaming import jobs
@@ -117,3 +118,19 @@ def test_velocity_stream_counts_late_rows(spark, scratch):
     silver = store.read("silver", "silver_transactions").where(F.col("customer_id_trans").isNotNull())
     want = sorted(r["transaction_id"] for r in fraud.velocity_window_flags(silver, settings).collect())
     assert got == want and len(want) > 0
+
+
+def test_dedupe_state_keeps_digests_only(spark, scratch):
+    root = os.path.join(scratch, "root")
+    _land(root, "2024-06-30", FIRST)
+    store = LayerStore(spark, root)
+    assert _run(store, Settings(ingest_ts=utc(2024, 6, 30))) == (11, 10)
+    state = spark.read.format("statestore").load(store.checkpoint_path("silver", "silver_transactions"))
+    assert state.select("key.*").columns == ["_digest"]
+    assert state.count() == 10
+
+
+def test_digests_differ_where_rows_do(spark):
+    rows = [("a", "1:b", 0.0), ("a1:b", "", 0.0), (None, "-", 0.0), ("-", None, 0.0), ("a", "1:b", 1.0), ("a", "1:b", None)]
+    frame = spark.createDataFrame([*rows, ("a", "1:b", -0.0)], "x string, y string, z double")
+    assert frame.select(cleanse.row_digest(frame, frame.columns)).distinct().count() == len(rows)
