@@ -150,13 +150,18 @@ def membership_history(raw_transactions: DataFrame, raw_customers: DataFrame, as
     # Number of the first as-of date that sees a row; n if none does.
     seen = F.size(F.filter(dates, lambda d: d <= utc_date("landed_at")))
 
-    def on_dates(rows: DataFrame, until: Column) -> DataFrame:
-        numbered = rows.where(F.col("seen") < n).withColumn("i", F.explode(F.sequence("seen", until - 1)))
-        return numbered.withColumn("as_of", F.get(dates, F.col("i")))
+    def members(rows: DataFrame, until: Column, rules: dict) -> DataFrame:
+        """(customer_id, segment_name, a, b): each row's memberships from date number a to before b.
 
-    def members(rows: DataFrame, rules: dict) -> DataFrame:
-        names = F.array_compact(F.array(*(F.when(rule, segment[0]) for segment, rule in rules.items())))
-        return rows.select("customer_id", F.explode(names).alias("segment_name"), "i")
+        Over a series of dates, each rule begins or ends to hold only once for the same row.
+        """
+        def span(name: str, rule) -> Column:
+            held = F.filter(F.sequence("seen", until - 1), lambda i: rule(F.get(dates, i)))
+            return F.when(F.size(held) > 0, F.struct(
+                F.lit(name).alias("segment_name"), F.array_min(held).alias("a"), (F.array_max(held) + 1).alias("b")))
+
+        spans = F.array_compact(F.array(*(span(segment[0], rule) for segment, rule in rules.items())))
+        return rows.where(F.col("seen") < n).select("customer_id", F.explode(spans).alias("s")).select("customer_id", "s.*")
 
     deliveries = raw_transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
     totals = deliveries.groupBy(F.col("customer_id_trans").alias("customer_id"), seen.alias("seen")).agg(
@@ -165,20 +170,23 @@ def membership_history(raw_transactions: DataFrame, raw_customers: DataFrame, as
     running = totals.where(F.col("seen") < n).select(
         "customer_id", "seen", F.sum("total").over(so_far).alias("total"), F.max("latest").over(so_far).alias("latest"),
         F.lead("seen", 1, n).over(so_far).alias("until"))
-    active = members(on_dates(running, F.col("until")), {
-        HIGH_VALUE: F.col("total") > F.lit(settings.high_value_threshold).cast("decimal(20,2)"),
-        INACTIVE: utc_date("latest") < F.add_months("as_of", -settings.inactive_months),
+    active = members(running, F.col("until"), {
+        HIGH_VALUE: lambda day: F.col("total") > F.lit(settings.high_value_threshold).cast("decimal(20,2)"),
+        INACTIVE: lambda day: utc_date("latest") < F.add_months(day, -settings.inactive_months),
     })
     versions = raw_customers.groupBy("customer_id", "credit_score", "join_date").agg(F.min("landed_at").alias("landed_at"))
     versions = versions.select("customer_id", strict_date("join_date").alias("joined"), seen.alias("seen"),
                                F.coalesce("credit_score", F.lit(0)).alias("score"))
-    known = members(on_dates(versions, F.lit(n)), {
-        NEW_USER: F.col("joined") >= F.add_months("as_of", -settings.new_user_months),
-        CREDIT_RISK: F.col("score") < settings.credit_risk_below,
-        LOYAL: F.col("joined") < F.date_sub("as_of", settings.loyal_days),
+    known = members(versions, F.lit(n), {
+        NEW_USER: lambda day: F.col("joined") >= F.add_months(day, -settings.new_user_months),
+        CREDIT_RISK: lambda day: F.col("score") < settings.credit_risk_below,
+        LOYAL: lambda day: F.col("joined") < F.date_sub(day, settings.loyal_days),
     })
-    ordered = Window.partitionBy("customer_id", "segment_name").orderBy("i")
-    runs = active.union(known).distinct().withColumn("run", F.col("i") - F.row_number().over(ordered))
-    return runs.groupBy("customer_id", "segment_name", "run").agg(F.min("i").alias("a"), F.max("i").alias("b")).select(
+    # Spans that overlap or touch are one run; a run begins where all earlier spans have ended.
+    ordered = Window.partitionBy("customer_id", "segment_name").orderBy("a", "b")
+    ended = F.max("b").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = active.union(known).distinct().withColumn("begins", (ended.isNull() | (ended < F.col("a"))).cast("int"))
+    runs = begins.withColumn("run", F.sum("begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("customer_id", "segment_name", "run").agg(F.min("a").alias("a"), F.max("b").alias("b")).select(
         "customer_id", "segment_name", F.get(dates, F.col("a")).alias("valid_from"),
-        F.get(dates, F.col("b") + 1).alias("valid_to"))
+        F.get(dates, F.col("b")).alias("valid_to"))
