@@ -3,12 +3,13 @@ delivery reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from ledgerloom.functions.money import decimal_total
 from ledgerloom.functions.timeparse import strict_date, strict_timestamp, utc_date
+from ledgerloom.operators.cleanse import row_digest
 from ledgerloom.operators.metrics import zone_names
 from ledgerloom.schemas import BRANCH_COLUMNS, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
@@ -134,17 +135,29 @@ def column_profile(rows: DataFrame, table_name: str, columns: list[str]) -> Data
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
-    """Transaction ids delivered on more than one row, with versions and files."""
-    version = F.struct(*[F.col(c) for c in TRANSACTION_COLUMNS])
+    """Transaction ids delivered on more than one row, with versions and files.
+
+    Every row is sent to its id's partition once, as a digest of its columns.
+    Versions and files are counted there by marking the first row of each.
+    """
+    rows = raw.where(F.col("transaction_id").isNotNull()).select(
+        "transaction_id", row_digest(raw, TRANSACTION_COLUMNS).alias("version"), "source_file", "landed_at")
+    per_file = rows.repartition("transaction_id").groupBy("transaction_id", "version", "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+
+    def first_of(one: str, other: str) -> Column:
+        return F.row_number().over(Window.partitionBy("transaction_id", one).orderBy(other)) == 1
+
+    marked = per_file.withColumn("new_version", first_of("version", "source_file")).withColumn(
+        "new_file", first_of("source_file", "version") & F.col("source_file").isNotNull())
     return (
-        raw.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+        marked.groupBy("transaction_id")
         .agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_distinct(version).alias("versions"),
-            F.count_distinct("source_file").alias("files"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
+            F.sum("n").alias("raw_rows"),
+            F.count_if("new_version").alias("versions"),
+            F.count_if("new_file").alias("files"),
+            F.min("first").alias("first_landed_at"),
+            F.max("last").alias("last_landed_at"),
         )
         .where(F.col("raw_rows") > 1)
     )

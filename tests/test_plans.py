@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,24 @@ def test_totals_are_taken_before_customers_are_joined(spark, data_dir):
             fraud.fraud_flags(enriched, spark.createDataFrame([("x",)], "listed_name string"), DEFAULT,
                               profile=fraud.customer_profile(added))]
     assert [customer_groupings_above_a_join(job, "currency_of_facts") for job in jobs] == [0, 0, 0]
+
+
+def test_duplicate_report_shuffles_each_row_once(spark):
+    from ledgerloom.operators import quality
+
+    # Made-up deliveries: NULL and NaN are equal to themselves, and a version can be in several files.
+    columns = ("transaction_id string, customer_id_trans string, branch_id_trans string, channel string, "
+               "transaction_type string, amount double, currency string, timestamp string, status string, "
+               "source_file string, landed_at timestamp_ntz")
+    times = [dt.datetime(2024, 1, day) for day in range(1, 6)]
+
+    def row(key, amount, status, file, day):
+        return key, "C1", None, "ATM", "debit", amount, "USD", "01-01-2024 10:00", status, file, times[day]
+
+    nan = float("nan")
+    rows = [row("T1", nan, None, "a", 1), row("T1", nan, None, "b", 3), row("T1", nan, "done", "b", 2), row("T1", nan, "done", "b", 0),
+            row("T2", 0.0, "done", "a", 4), row("T2", -0.0, "done", "a", 4), row("T3", 1.0, "done", "a", 1),
+            row(None, 1.0, "done", "a", 1), row(None, 1.0, "done", "a", 1)]
+    report = quality.duplicate_deliveries(spark.createDataFrame(rows, columns))
+    assert plan_of(report).count("Exchange ") == 1
+    assert sorted(map(tuple, report.collect())) == [("T1", 4, 2, 2, times[0], times[3]), ("T2", 2, 1, 1, times[4], times[4])]
