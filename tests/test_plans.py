@@ -128,3 +128,14 @@ def test_duplicate_report_shuffles_each_row_once(spark):
     report = quality.duplicate_deliveries(spark.createDataFrame(rows, columns))
     assert plan_of(report).count("Exchange ") == 1
     assert sorted(map(tuple, report.collect())) == [("T1", 4, 2, 2, times[0], times[3]), ("T2", 2, 1, 1, times[4], times[4])]
+
+
+def test_branch_columns_are_not_shuffled(spark, data_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for customers that are too many to broadcast
+    try:
+        plan = plan_of(batch.build_enriched_transactions(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set(limit, before)
+    assert 0 < plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
