@@ -19,7 +19,7 @@ from ledgerloom.config import DEFAULT, Settings
 from ledgerloom.operators import cleanse, enrich, fraud, metrics, quality, segments
 from ledgerloom.schemas import BUSINESS_COLUMNS
 from ledgerloom.session import state_on_disk
-from ledgerloom.sources.tables import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, LayerStore
+from ledgerloom.sources.tables import BRONZE_TABLES, COMPRESSION, GOLD_TABLES, SILVER_TABLES, LayerStore
 from ledgerloom.streaming import jobs
 
 
@@ -64,16 +64,16 @@ def load_gold(store: LayerStore, watchlist: DataFrame, settings: Settings = DEFA
     customers = store.read("silver", SILVER_TABLES["customers"])
     branches = store.read("silver", SILVER_TABLES["branches"])
     if enriched_table in built:
-        enrich.enrich_transactions(tx, customers, branches, settings).write.parquet(built[enriched_table][0])
+        enrich.enrich_transactions(tx, customers, branches, settings).write.parquet(built[enriched_table][0], **COMPRESSION)
     if segment_table in built:
-        segments.customer_segments(tx, customers, settings).write.parquet(built[segment_table][0])
+        segments.customer_segments(tx, customers, settings).write.parquet(built[segment_table][0], **COMPRESSION)
     if flag_table in built or metric_table in built:
         path = built[enriched_table][0] if enriched_table in built else store.table_path("gold", enriched_table)
         enriched = store.spark.read.parquet(path)
         if flag_table in built:
-            fraud.fraud_flags(enriched, watchlist, settings).write.parquet(built[flag_table][0])
+            fraud.fraud_flags(enriched, watchlist, settings).write.parquet(built[flag_table][0], **COMPRESSION)
         if metric_table in built:
-            metrics.comprehensive_metrics(enriched, settings).write.parquet(built[metric_table][0])
+            metrics.comprehensive_metrics(enriched, settings).write.parquet(built[metric_table][0], **COMPRESSION)
     store.point_to("gold", built)
 
 
@@ -101,7 +101,7 @@ def rebuild_silver(store: LayerStore, settings: Settings = DEFAULT) -> None:
         source = jobs.bronze_stream(store, entity)
         refine = cleanse.refine_customers if entity == "customers" else cleanse.refine_transactions
         writer = (
-            refine(source, settings).writeStream.format("parquet").outputMode("append")
+            refine(source, settings).writeStream.format("parquet").options(**COMPRESSION).outputMode("append")
             .option("checkpointLocation", ckpt).option("path", path)
             .trigger(availableNow=True).queryName(f"rebuild_{table}")
         )
@@ -112,7 +112,7 @@ def rebuild_silver(store: LayerStore, settings: Settings = DEFAULT) -> None:
     table = SILVER_TABLES["branches"]
     path, ckpt = store.fresh_location("silver", table)
     cleanse.refine_branches(store.read("bronze", BRONZE_TABLES["branches"]), settings).write.mode(
-        "overwrite").parquet(path)
+        "overwrite").parquet(path, **COMPRESSION)
     built[table] = (path, ckpt)
     store.point_to("silver", built)
 
@@ -181,5 +181,5 @@ def merge_into_current(store: LayerStore, incoming: DataFrame, entity: str, tabl
     merged = versions.merge_latest(None, merged_input, entity).withColumn("bucket", bucket)
     staging = f"{store.root}/state/{layer}/{table}/staging-{uuid.uuid4().hex}"
     # One file per small bucket; large buckets are split over several tasks.
-    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staging)
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staging, **COMPRESSION)
     store.replace_partitions(store.spark.read.parquet(staging), layer, table, ["bucket"])

@@ -35,6 +35,7 @@ from ledgerloom import schemas
 from ledgerloom.session import state_on_disk
 
 LAYERS = ("bronze", "silver", "gold")
+COMPRESSION = {"compression": "zstd"}  # a third smaller than Spark's default
 BRONZE_TABLES = {
     "customers": "bronze_customers",
     "transactions": "bronze_transactions",
@@ -203,7 +204,7 @@ class LayerStore:
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unsupported write mode {mode!r}")
         path = self.table_path(layer, table)
-        writer = df.write.mode(mode)
+        writer = df.write.mode(mode).options(**COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -212,7 +213,7 @@ class LayerStore:
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
         """Replace those partitions of a batch table that ``df`` has rows for."""
         path = self.table_path(layer, table)
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        df.write.mode("overwrite").options(**COMPRESSION, partitionOverwriteMode="dynamic").partitionBy(*partition_by).parquet(path)
         self._register(layer, table, path, df.schema, partition_by)
 
     def append_stream(self, df: DataFrame, layer: str, table: str, trigger: dict,
@@ -221,7 +222,7 @@ class LayerStore:
         path = self.table_path(layer, table)
         self._register(layer, table, path, df.schema)
         writer = (
-            df.writeStream.format("parquet").outputMode("append")
+            df.writeStream.format("parquet").options(**COMPRESSION).outputMode("append")
             .option("checkpointLocation", self.checkpoint_path(layer, table))
             .option("path", path)
             .trigger(**trigger)

@@ -70,3 +70,12 @@ def test_branches_with_unknown_zones_are_set_aside(spark, scratch):
         ("", ("missing_branch_id", "bad_timezone")), ("B4", ("bad_timezone",)),
         ("B5", ("bad_timezone",)), ("B5", ("bad_timezone",))]
     assert sorted(r["branch_id"] for r in store.read("bronze", "bronze_branches").collect()) == ["B1", "B2"]
+
+
+def test_tables_are_written_compactly(spark, scratch):
+    store = LayerStore(spark, scratch, "compact_")
+    store.overwrite(spark.range(5), "gold", "numbers")
+    store.replace_partitions(spark.range(5).withColumn("part", F.lit(1)), "gold", "parts", ["part"])
+    for table in ("numbers", "parts"):
+        files = store.read("gold", table).inputFiles()
+        assert files and all(".zstd." in f for f in files)
