@@ -79,3 +79,11 @@ def test_tables_are_written_compactly(spark, scratch):
     for table in ("numbers", "parts"):
         files = store.read("gold", table).inputFiles()
         assert files and all(".zstd." in f for f in files)
+
+
+def test_streams_do_not_count_their_state(spark):
+    from ledgerloom.session import COUNT_STATE, state_on_disk
+
+    with state_on_disk(spark):
+        assert spark.conf.get(COUNT_STATE) == "false"
+    assert spark.conf.get(COUNT_STATE, None) is None
