@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,12 @@ def test_duplicate_report_shuffles_each_row_once(spark):
     assert sorted(map(tuple, report.collect())) == [("T1", 4, 2, 2, times[0], times[3]), ("T2", 2, 1, 1, times[4], times[4])]
 
 
+def test_quantiles_hold_digests_instead_of_whole_rows(spark, data_dir):
+    plan = plan_of(batch.amount_quantiles_per_channel(spark, f"{data_dir}/sf0.001"))
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)
+    assert any("digest" in k for k in keys) and not any("transaction_id" in k for k in keys)
+
+
 def test_branch_columns_are_not_shuffled(spark, data_dir):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
