@@ -93,8 +93,7 @@ def update_enriched(store: LayerStore, settings: Settings = DEFAULT) -> int:
             parts.append(enrich_transactions(met, new_customers, branches, settings))
         if old_tx is not None and old_customers is not None and more_branches:
             parts.append(enrich_transactions(old_tx, old_customers, new_branches, settings))
-        rows = functools.reduce(DataFrame.union, parts).withColumn("step", F.lit(step))
-        store.replace_partitions(rows, "gold", TABLE, ["step"])
+        store.replace_partitions(functools.reduce(DataFrame.union, parts), "gold", TABLE, {"step": step})
         (new_branches.select(*BRANCH_COLUMNS, F.lit(step).alias("step")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("step").parquet(f"{state}/branches"))
     covered = [(step, f) for f in sorted(tx_files | customer_files)] or [(step, "")]

@@ -210,11 +210,21 @@ class LayerStore:
         writer.parquet(path)
         self._register(layer, table, path, df.schema, partition_by)
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
-        """Replace those partitions of a batch table that ``df`` has rows for."""
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | dict[str, int]) -> None:
+        """Replace those partitions of a batch table that ``df`` has rows for.
+
+        If all rows are of one partition, ``partition_by`` may have its values
+        by column, which ``df`` then lacks.  Such rows aren't sorted before they
+        are written.
+        """
         path = self.table_path(layer, table)
-        df.write.mode("overwrite").options(**COMPRESSION, partitionOverwriteMode="dynamic").partitionBy(*partition_by).parquet(path)
-        self._register(layer, table, path, df.schema, partition_by)
+        if isinstance(partition_by, dict):
+            folder = "/".join([path, *(f"{column}={value}" for column, value in partition_by.items())])
+            df.write.mode("overwrite").options(**COMPRESSION).parquet(folder)
+            df = df.withColumns({column: F.lit(value) for column, value in partition_by.items()})
+        else:
+            df.write.mode("overwrite").options(**COMPRESSION, partitionOverwriteMode="dynamic").partitionBy(*partition_by).parquet(path)
+        self._register(layer, table, path, df.schema, list(partition_by))
 
     def append_stream(self, df: DataFrame, layer: str, table: str, trigger: dict,
                       query_name: str | None = None) -> StreamingQuery:

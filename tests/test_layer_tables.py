@@ -72,6 +72,15 @@ def test_branches_with_unknown_zones_are_set_aside(spark, scratch):
     assert sorted(r["branch_id"] for r in store.read("bronze", "bronze_branches").collect()) == ["B1", "B2"]
 
 
+def test_a_known_partition_is_replaced_without_a_sort(spark, scratch):
+    store = LayerStore(spark, scratch, "known_")
+    for step, n in ((1, 5), (2, 3), (1, 2)):
+        store.replace_partitions(spark.range(n), "gold", "steps", {"step": step})
+    assert sorted(map(tuple, spark.table(store.table_name("gold", "steps")).collect())) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+    store.replace_partitions(spark.range(0), "gold", "steps", {"step": 2})
+    assert sorted(map(tuple, store.read("gold", "steps").collect())) == [(0, 1), (1, 1)]
+
+
 def test_tables_are_written_compactly(spark, scratch):
     store = LayerStore(spark, scratch, "compact_")
     store.overwrite(spark.range(5), "gold", "numbers")
